@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careops.functions.expressions import SUM_MONEY, avg_money, full_name, pct
+from careops.functions.sql import avg_money_sql, pct_count_sql, with_typed
 from careops.sources.tables import Clinic
 
 PATIENT = "patient"
@@ -230,3 +231,73 @@ def doctor_revenue_rank(m: Clinic, via: str = PATIENT) -> DataFrame:
         F.round(F.col("revenue"), 2).cast(SUM_MONEY).alias("total_revenue"),
         F.col("rank_in_specialization").cast("int").alias("rank_in_specialization"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the jobs above
+# return, written as the literal pair joins that the plans above avoid.
+
+_PATIENT_PAIRS = "a JOIN d ON a.doctor_id = d.doctor_id JOIN b ON a.patient_id = b.patient_id"
+_LINEAGE_PAIRS = (
+    "b JOIN t ON b.treatment_id = t.treatment_id JOIN a ON t.appointment_id = a.appointment_id "
+    "JOIN d ON a.doctor_id = d.doctor_id"
+)
+
+
+def _by_doctor_sql(pairs: str) -> str:
+    return with_typed(f"""
+SELECT d.doctor_id, d.first_name || ' ' || d.last_name AS doctor_name, d.specialization, d.hospital_branch,
+       count(DISTINCT a.appointment_id) AS total_appointments,
+       CAST(sum(b.amount) AS DECIMAL(22,2)) AS total_revenue,
+       {avg_money_sql('sum(b.amount)', 'count(b.amount)')} AS avg_revenue_per_bill
+FROM {pairs}
+GROUP BY d.doctor_id, d.first_name, d.last_name, d.specialization, d.hospital_branch
+""")
+
+
+def _by_specialization_sql(pairs: str) -> str:
+    return with_typed(f"""
+SELECT d.specialization, count(DISTINCT d.doctor_id) AS doctor_count,
+       count(DISTINCT a.appointment_id) AS total_appointments,
+       CAST(sum(b.amount) AS DECIMAL(22,2)) AS total_revenue,
+       {avg_money_sql('sum(b.amount)', 'count(b.amount)')} AS avg_revenue_per_appt
+FROM {pairs} GROUP BY d.specialization
+""")
+
+
+def _branch_sql(pairs: str) -> str:
+    return with_typed(f"""
+SELECT d.hospital_branch, count(DISTINCT d.doctor_id) AS doctor_count,
+       count(DISTINCT a.appointment_id) AS total_appointments,
+       count(DISTINCT a.patient_id) AS unique_patients,
+       CAST(sum(b.amount) AS DECIMAL(22,2)) AS total_revenue,
+       {pct_count_sql("count_if(a.status = 'No-show')", 'count(*)')} AS no_show_rate_pct
+FROM {pairs} GROUP BY d.hospital_branch
+""")
+
+
+def _rank_sql(pairs: str) -> str:
+    return with_typed(f"""
+, r AS (SELECT d.doctor_id, d.first_name || ' ' || d.last_name AS doctor_name, d.specialization,
+               sum(b.amount) AS rev
+        FROM {pairs} GROUP BY d.doctor_id, d.first_name, d.last_name, d.specialization)
+SELECT doctor_id, doctor_name, specialization, CAST(round(rev, 2) AS DECIMAL(22,2)) AS total_revenue,
+       CAST(rank() OVER (PARTITION BY specialization ORDER BY rev DESC NULLS LAST) AS INTEGER)
+         AS rank_in_specialization
+FROM r
+""")
+
+
+REVENUE_BY_DOCTOR_PATIENT_JOIN_SQL = _by_doctor_sql(_PATIENT_PAIRS)
+REVENUE_BY_DOCTOR_LINEAGE_SQL = _by_doctor_sql(_LINEAGE_PAIRS)
+REVENUE_BY_SPECIALIZATION_PATIENT_JOIN_SQL = _by_specialization_sql(_PATIENT_PAIRS)
+REVENUE_BY_SPECIALIZATION_LINEAGE_SQL = _by_specialization_sql(_LINEAGE_PAIRS)
+BRANCH_PERFORMANCE_PATIENT_JOIN_SQL = _branch_sql(_PATIENT_PAIRS)
+BRANCH_PERFORMANCE_LINEAGE_SQL = _branch_sql(_LINEAGE_PAIRS)
+DOCTOR_REVENUE_RANK_PATIENT_JOIN_SQL = _rank_sql(_PATIENT_PAIRS)
+DOCTOR_REVENUE_RANK_LINEAGE_SQL = _rank_sql(_LINEAGE_PAIRS)
+SPECIALIZATION_REVENUE_PUBLISHED_SQL = with_typed(f"""
+SELECT d.specialization, count(DISTINCT a.appointment_id) AS total_appointments,
+       CAST(sum(b.amount) AS DECIMAL(22,2)) AS total_revenue,
+       {avg_money_sql('sum(b.amount)', 'count(b.amount)')} AS avg_bill
+FROM {_LINEAGE_PAIRS} GROUP BY d.specialization
+""")

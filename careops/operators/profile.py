@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careops.functions.expressions import SUM_MONEY, avg_money, month_key, pct
+from careops.functions.sql import avg_money_sql, pct_count_sql, with_typed
 from careops.sources.tables import TABLES, Clinic
 
-_ALL = Window.partitionBy()
 
 # Label of each table in the load confirmation; patients keeps its export name.
 ROW_COUNT_LABELS = {
@@ -41,7 +41,7 @@ def table_row_counts(m: Clinic) -> DataFrame:
 def _share(df: DataFrame, key: list[str], count_name: str, pct_name: str) -> DataFrame:
     counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias(count_name))
     return counts.withColumn(
-        pct_name, pct(F.col(count_name), F.sum(count_name).over(_ALL))
+        pct_name, pct(F.col(count_name), F.sum(count_name).over(Window.partitionBy()))
     )
 
 
@@ -115,3 +115,67 @@ def monthly_registrations(m: Clinic) -> DataFrame:
     return m.patients.groupBy(month_key("registration_date").alias("reg_month")).agg(
         F.count(F.lit(1)).alias("new_patients")
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the jobs above return.
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'patients_clean' AS table_name, count(*) AS row_count FROM patients
+UNION ALL SELECT 'doctors', count(*) FROM doctors
+UNION ALL SELECT 'appointments', count(*) FROM appointments
+UNION ALL SELECT 'treatments', count(*) FROM treatments
+UNION ALL SELECT 'billing', count(*) FROM billing
+"""
+
+GENDER_DISTRIBUTION_SQL = f"""
+SELECT gender, count(*) AS patient_count,
+       {pct_count_sql('count(*)', 'sum(count(*)) OVER ()')} AS pct
+FROM patients GROUP BY gender
+"""
+
+AGE_GROUP_PROFILE_SQL = f"""
+SELECT age_group, count(*) AS patient_count, min(age) AS min_age, max(age) AS max_age,
+       CASE WHEN count(age) = 0 THEN NULL ELSE
+         CAST(CAST((2 * 10 * sum(CAST(age AS HUGEINT)) + count(age)) // (2 * count(age)) AS DECIMAL(38,0)) / 10 AS DECIMAL(10,1)) END AS avg_age
+FROM patients GROUP BY age_group
+"""
+
+APPOINTMENT_STATUS_DISTRIBUTION_SQL = f"""
+SELECT status, count(*) AS total, {pct_count_sql('count(*)', 'sum(count(*)) OVER ()')} AS pct
+FROM appointments GROUP BY status
+"""
+
+VISIT_REASON_COUNTS_SQL = """
+SELECT reason_for_visit, count(*) AS total FROM appointments GROUP BY reason_for_visit
+"""
+
+TREATMENT_COST_SUMMARY_SQL = with_typed(f"""
+SELECT treatment_type, count(*) AS treatment_count, min(cost) AS min_cost, max(cost) AS max_cost,
+       {avg_money_sql('sum(cost)', 'count(cost)')} AS avg_cost,
+       CAST(sum(cost) AS DECIMAL(22,2)) AS total_cost
+FROM t GROUP BY treatment_type
+""")
+
+PATIENTS_BY_AGE_GENDER_SQL = """
+SELECT age_group, gender, count(*) AS patient_count,
+       CASE WHEN count(age) = 0 THEN NULL ELSE
+         CAST(CAST((2 * 10 * sum(CAST(age AS HUGEINT)) + count(age)) // (2 * count(age)) AS DECIMAL(38,0)) / 10 AS DECIMAL(10,1)) END AS avg_age
+FROM patients GROUP BY age_group, gender
+"""
+
+MONTHLY_REGISTRATIONS_SQL = with_typed("""
+SELECT strftime(registration_date, '%Y-%m') AS reg_month, count(*) AS new_patients
+FROM p GROUP BY 1
+""")
+
+PATIENT_SHARE_BY_INSURER_SQL = f"""
+SELECT insurance_provider, count(*) AS patient_count,
+       {pct_count_sql('count(*)', 'sum(count(*)) OVER ()')} AS share_pct
+FROM patients GROUP BY insurance_provider
+"""
+
+PATIENT_SHARE_BY_AGE_GROUP_SQL = f"""
+SELECT age_group, count(*) AS patient_count,
+       {pct_count_sql('count(*)', 'sum(count(*)) OVER ()')} AS share_pct
+FROM patients GROUP BY age_group
+"""

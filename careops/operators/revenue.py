@@ -22,6 +22,7 @@ from careops.functions.expressions import (
     pct,
     sum_if_status,
 )
+from careops.functions.sql import avg_money_sql, pct_money_sql, with_typed
 from careops.sources.tables import Clinic
 
 # Default ranges compared by period_revenue_comparison: (name, first, last month).
@@ -223,3 +224,83 @@ def top_spending_patients(m: Clinic, k: int = 10) -> DataFrame:
         .orderBy(F.desc_nulls_last("total_spend"), F.asc("patient_id"))
         .limit(k)
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the jobs above return.
+
+REVENUE_SUMMARY_SQL = with_typed(f"""
+, s AS (SELECT CAST(sum(amount) AS DECIMAL(22,2)) AS total_revenue,
+       CAST(coalesce(sum(CASE WHEN payment_status = 'Paid' THEN amount END), 0) AS DECIMAL(22,2)) AS collected,
+       CAST(coalesce(sum(CASE WHEN payment_status = 'Pending' THEN amount END), 0) AS DECIMAL(22,2)) AS outstanding,
+       CAST(coalesce(sum(CASE WHEN payment_status = 'Failed' THEN amount END), 0) AS DECIMAL(22,2)) AS failed
+  FROM b)
+SELECT *, {pct_money_sql('collected', 'total_revenue')} AS collection_rate_pct FROM s
+""")
+
+REVENUE_BY_STATUS_METHOD_SQL = with_typed(f"""
+SELECT payment_status, payment_method, count(*) AS bill_count,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount,
+       {avg_money_sql('sum(amount)', 'count(amount)')} AS avg_amount
+FROM b GROUP BY payment_status, payment_method
+""")
+
+MONTHLY_REVENUE_SQL = with_typed(f"""
+SELECT strftime(bill_date, '%Y-%m') AS month_year, count(*) AS bill_count,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS monthly_revenue,
+       CAST(coalesce(sum(CASE WHEN payment_status = 'Paid' THEN amount END), 0) AS DECIMAL(22,2)) AS collected,
+       {avg_money_sql('sum(amount)', 'count(amount)')} AS avg_bill
+FROM b GROUP BY 1
+""")
+
+REVENUE_BY_INSURER_SQL = with_typed(f"""
+SELECT p.insurance_provider, count(DISTINCT p.patient_id) AS patient_count, count(*) AS total_bills,
+       CAST(sum(b.amount) AS DECIMAL(22,2)) AS total_revenue,
+       {avg_money_sql('sum(b.amount)', 'count(b.amount)')} AS avg_bill
+FROM p JOIN b ON p.patient_id = b.patient_id GROUP BY p.insurance_provider
+""")
+
+RUNNING_REVENUE_SQL = with_typed("""
+, mth AS (SELECT strftime(bill_date, '%Y-%m') AS month_year, CAST(sum(amount) AS DECIMAL(22,2)) AS monthly_revenue
+          FROM b GROUP BY 1)
+SELECT month_year, monthly_revenue,
+       CAST(sum(monthly_revenue) OVER (ORDER BY month_year NULLS FIRST
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(22,2)) AS running_total
+FROM mth
+""")
+
+REVENUE_MOM_CHANGE_SQL = with_typed(f"""
+, mth AS (SELECT strftime(bill_date, '%Y-%m') AS month_year, CAST(sum(amount) AS DECIMAL(22,2)) AS monthly_revenue
+          FROM b GROUP BY 1)
+, lagged AS (SELECT month_year, monthly_revenue,
+             lag(monthly_revenue) OVER (ORDER BY month_year NULLS FIRST) AS prev_month_revenue FROM mth)
+SELECT month_year, monthly_revenue, prev_month_revenue,
+       {pct_money_sql('monthly_revenue - prev_month_revenue', 'prev_month_revenue')} AS mom_change_pct
+FROM lagged
+""")
+
+REVENUE_PEAK_TROUGH_SQL = with_typed(f"""
+, mth AS (SELECT strftime(bill_date, '%Y-%m') AS month_year, sum(amount) AS rev
+          FROM b WHERE bill_date IS NOT NULL GROUP BY 1 HAVING sum(amount) IS NOT NULL)
+, pk AS (SELECT month_year AS peak_month, CAST(rev AS DECIMAL(22,2)) AS peak_revenue FROM mth
+         ORDER BY rev DESC, month_year LIMIT 1)
+, tr AS (SELECT month_year AS trough_month, CAST(rev AS DECIMAL(22,2)) AS trough_revenue FROM mth
+         ORDER BY rev ASC, month_year LIMIT 1)
+SELECT peak_month, peak_revenue, trough_month, trough_revenue,
+       {pct_money_sql('peak_revenue - trough_revenue', 'peak_revenue')} AS drop_pct
+FROM pk, tr
+""")
+
+SPEND_BY_AGE_GENDER_SQL = with_typed(f"""
+SELECT p.age_group, p.gender, count(DISTINCT p.patient_id) AS patient_count, count(*) AS total_bills,
+       CAST(sum(b.amount) AS DECIMAL(22,2)) AS total_spend,
+       {avg_money_sql('sum(b.amount)', 'count(b.amount)')} AS avg_spend_per_bill
+FROM p JOIN b ON p.patient_id = b.patient_id GROUP BY p.age_group, p.gender
+""")
+
+TOP_SPENDING_PATIENTS_SQL = with_typed("""
+SELECT p.patient_id, p.first_name || ' ' || p.last_name AS patient_name, p.age_group, p.insurance_provider,
+       count(*) AS total_bills, CAST(sum(b.amount) AS DECIMAL(22,2)) AS total_spend
+FROM p JOIN b ON p.patient_id = b.patient_id
+GROUP BY p.patient_id, p.first_name, p.last_name, p.age_group, p.insurance_provider
+ORDER BY total_spend DESC NULLS LAST, p.patient_id LIMIT 10
+""")
