@@ -69,7 +69,8 @@ def incremental_billing_load(spark: SparkSession, folder: str, target: str | Non
         .start(target)
     )
     _run_available(query)
-    return spark.read.schema(clean_billing(read_raw(spark, folder, "billing")).schema).parquet(target)
+    typed = clean_billing(spark.createDataFrame([], RAW_SCHEMAS["billing"])).schema
+    return spark.read.schema(typed).parquet(target)
 
 
 def _store_snapshot(path: str):
