@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careops.functions.expressions import SUM_MONEY, ratio
+from careops.functions.sql import with_typed
 from careops.sources.tables import Clinic
 
 # Slicers the dashboard offers: column -> table holding it.
@@ -423,3 +424,59 @@ def revenue_mom_calendar(m: Clinic) -> DataFrame:
 def revenue_measures_by_branch(m: Clinic) -> DataFrame:
     """Per hospital branch reached by bills: the five revenue measures."""
     return evaluate_measures(m, list(BILL_MEASURES), by=["hospital_branch"])
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the jobs above return.
+
+
+def _ratio_sql(num: str, den: str) -> str:
+    return f"coalesce(CAST(({num}) AS DOUBLE) * 100 / nullif(CAST(({den}) AS DOUBLE), 0), 0)"
+
+
+_CALENDAR_CTE = """
+, span AS (SELECT min(appointment_date) AS lo, max(appointment_date) AS hi FROM a)
+, cal AS (SELECT CAST(g.generate_series AS DATE) AS date FROM span, generate_series(span.lo, span.hi, INTERVAL 1 DAY) g
+          WHERE span.lo IS NOT NULL)
+, months AS (SELECT DISTINCT CAST(year(date) * 100 + month(date) AS INTEGER) AS month_sort,
+                    strftime(date, '%b %Y') AS month_year FROM cal)
+"""
+
+CALENDAR_TABLE_SQL = with_typed(_CALENDAR_CTE + """
+SELECT date, strftime(date, '%b %Y') AS month_year, CAST(year(date) * 100 + month(date) AS INTEGER) AS month_sort
+FROM cal
+""")
+
+REVENUE_MEASURES_BY_BRANCH_SQL = with_typed(f"""
+, reach AS (SELECT DISTINCT t.treatment_id, d.hospital_branch
+            FROM t JOIN a ON t.appointment_id = a.appointment_id JOIN d ON a.doctor_id = d.doctor_id)
+, bg AS (SELECT b.amount, b.payment_status, r.hospital_branch FROM b LEFT JOIN reach r ON b.treatment_id = r.treatment_id)
+SELECT hospital_branch, CAST(sum(amount) AS DECIMAL(22,2)) AS total_revenue,
+       CAST(sum(CASE WHEN payment_status = 'Paid' THEN amount END) AS DECIMAL(22,2)) AS revenue_collected,
+       CAST(sum(CASE WHEN payment_status = 'Pending' THEN amount END) AS DECIMAL(22,2)) AS revenue_outstanding,
+       CAST(sum(CASE WHEN payment_status = 'Failed' THEN amount END) AS DECIMAL(22,2)) AS revenue_failed,
+       {_ratio_sql("sum(CASE WHEN payment_status = 'Paid' THEN amount END)", 'sum(amount)')} AS collection_rate
+FROM bg GROUP BY hospital_branch
+""")
+
+ATTENDANCE_MEASURES_BY_MONTH_SQL = with_typed(_CALENDAR_CTE + f"""
+, g AS (SELECT CAST(year(appointment_date) * 100 + month(appointment_date) AS INTEGER) AS month_sort,
+               count(*) AS n, count_if(status = 'No-show') AS ns, count_if(status = 'Completed') AS nc
+        FROM a GROUP BY 1)
+SELECT m.month_sort, m.month_year, coalesce(g.n, 0) AS total_appointments, coalesce(g.ns, 0) AS no_show_count,
+       {_ratio_sql('coalesce(g.ns, 0)', 'g.n')} AS no_show_rate, {_ratio_sql('coalesce(g.nc, 0)', 'g.n')} AS completion_rate
+FROM months m LEFT JOIN g ON m.month_sort = g.month_sort
+UNION ALL
+SELECT NULL, NULL, n, ns, {_ratio_sql('ns', 'n')}, {_ratio_sql('nc', 'n')} FROM g WHERE month_sort IS NULL
+""")
+
+REVENUE_MOM_CALENDAR_SQL = with_typed(_CALENDAR_CTE + f"""
+, reach AS (SELECT DISTINCT t.treatment_id,
+                   CAST(year(a.appointment_date) * 100 + month(a.appointment_date) AS INTEGER) AS month_sort
+            FROM t JOIN a ON t.appointment_id = a.appointment_id WHERE a.appointment_date IS NOT NULL)
+, rev AS (SELECT r.month_sort, sum(b.amount) AS revenue FROM b JOIN reach r ON b.treatment_id = r.treatment_id GROUP BY 1)
+, mr AS (SELECT m.month_sort, m.month_year, CAST(coalesce(rev.revenue, 0) AS DECIMAL(22,2)) AS revenue
+         FROM months m LEFT JOIN rev ON m.month_sort = rev.month_sort)
+SELECT month_sort, month_year, revenue,
+       {_ratio_sql('revenue - lag(revenue) OVER (ORDER BY month_sort)', 'lag(revenue) OVER (ORDER BY month_sort)')} AS mom_pct
+FROM mr
+""")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careops.functions.expressions import SUM_MONEY
+from careops.functions.sql import with_typed
 from careops.sources.tables import Clinic
 
 # Width of a rank bucket in currency units; 100 units hold 10,000 cent values.
@@ -98,3 +99,16 @@ def approx_patient_spend_quantiles(
     return q.select(F.inline(pairs)).select(
         F.col("quantile").cast("double"), F.col("spend").cast(SUM_MONEY)
     )
+
+
+# Reference SQL (DuckDB, raw tables as views): the global window the job avoids.
+PATIENT_SPEND_PERCENTILE_SQL = with_typed("""
+, s AS (SELECT patient_id, CAST(sum(amount) AS DECIMAL(22,2)) AS total_spend FROM b GROUP BY patient_id)
+, r AS (SELECT patient_id, total_spend, rank() OVER (ORDER BY total_spend ASC NULLS FIRST) AS rk,
+               count(*) OVER () AS n FROM s)
+SELECT patient_id, total_spend,
+       CASE WHEN n <= 1 THEN CAST(0 AS DECIMAL(10,1)) ELSE
+         CAST(CAST((2000 * CAST(rk - 1 AS HUGEINT) + (n - 1)) // (2 * (n - 1)) AS DECIMAL(38,0)) / 10 AS DECIMAL(10,1)) END
+         AS spend_percentile
+FROM r
+""")

@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from careops.operators import attendance, attribution, profile, quality, revenue
+from careops.operators import (
+    attendance,
+    attribution,
+    dashboard,
+    measures,
+    profile,
+    quality,
+    ranking,
+    revenue,
+)
 
 
 def _collect(*modules) -> dict[str, str]:
@@ -14,4 +23,6 @@ def _collect(*modules) -> dict[str, str]:
     return out
 
 
-REFERENCE_SQL: dict[str, str] = _collect(profile, revenue, attendance, attribution, quality)
+REFERENCE_SQL: dict[str, str] = _collect(
+    profile, revenue, attendance, attribution, quality, ranking, measures, dashboard
+)
