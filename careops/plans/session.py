@@ -1,0 +1,42 @@
+"""Session settings for running the jobs on a cluster.
+
+The jobs are plain DataFrame plans; these settings only size the shuffles and
+let adaptive execution re-plan at run time (coalescing small partitions,
+splitting skewed join partitions, switching to a broadcast join when a side
+turns out small).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+# Target bytes per shuffle partition after adaptive coalescing.
+ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_settings(input_bytes: int, shared_dir: str) -> dict[str, str]:
+    """Settings sized for `input_bytes` of raw Parquet, writing under `shared_dir`.
+
+    Shuffle partitions start at one per 128 MiB of input (at least 200) and
+    adaptive execution coalesces them towards 256 MiB; partitions that still
+    exceed five times the median are split for skewed joins.
+    """
+    partitions = max(200, input_bytes // (128 * 1024 * 1024))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.checkpoint.dir": shared_dir,
+    }
+
+
+def build_session(app_name: str, input_bytes: int, shared_dir: str) -> SparkSession:
+    """A session with `cluster_settings` applied (master comes from spark-submit)."""
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in cluster_settings(input_bytes, shared_dir).items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
