@@ -4,8 +4,8 @@ Two ways connect a bill to a doctor:
 
 * the **patient join** pairs every appointment of a patient with every bill of
   that patient. A patient with v visits and b bills gives v x b pairs, so
-  revenue is multiplied; the original reports were written this way and the
-  join is kept, under that name, to reproduce them.
+  revenue is multiplied. Reports joined this way exist in the clinic's
+  reporting history, so the join is kept, under that name, to reproduce them.
 * the **lineage join** follows bill -> treatment -> appointment -> doctor, so
   each bill counts once per treatment row it names.
 
@@ -170,7 +170,7 @@ def revenue_by_specialization(m: Clinic, via: str = PATIENT) -> DataFrame:
 
 
 def specialization_revenue_published(m: Clinic) -> DataFrame:
-    """The published specialization table: lineage visits, revenue, mean bill."""
+    """Specialization summary for publication: lineage visits, revenue, mean bill."""
     return revenue_by_specialization(m, LINEAGE).select(
         "specialization",
         "total_appointments",
