@@ -11,6 +11,7 @@ from careops.operators import (
     quality,
     ranking,
     revenue,
+    views,
 )
 
 
@@ -24,5 +25,5 @@ def _collect(*modules) -> dict[str, str]:
 
 
 REFERENCE_SQL: dict[str, str] = _collect(
-    profile, revenue, attendance, attribution, quality, ranking, measures, dashboard
+    profile, revenue, attendance, attribution, quality, ranking, measures, dashboard, views
 )
