@@ -112,3 +112,25 @@ def _parquet_files(path):
     import glob
 
     return sorted(glob.glob(f"{path}/*.parquet"))
+
+
+def test_ingest_raw_csv_export(spark):
+    import os
+
+    from careops.operators.cleaning import clean_billing
+    from careops.sources.files import ingest_csv
+
+    folder = tempfile.mkdtemp(prefix="careops-ingest-")
+    # A made-up raw export: padded money header, quoted money with a comma, CRLF line ends.
+    text = (
+        "bill_id,patient_id,treatment_id,bill_date, amount ,payment_method,payment_status\r\n"
+        'B1,P1,T1,2023-01-10," 1,000.00 ",Cash,Paid\r\n'
+        "B2,P1,T2, 2023-02-05 , 200.00 ,Insurance,Pending\r\n"
+    )
+    with open(os.path.join(folder, "billing.csv"), "w", encoding="utf-8") as f:
+        f.write(text)
+    raw = ingest_csv(spark, folder, "billing")
+    assert raw.columns[4] == "amount"
+    typed = {r["bill_id"]: (r["amount"], r["bill_date"]) for r in clean_billing(raw).collect()}
+    assert typed["B1"][0] == Decimal("1000.00")
+    assert typed["B2"][0] == Decimal("200.00") and str(typed["B2"][1]) == "2023-02-05"
