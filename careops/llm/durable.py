@@ -1,0 +1,15 @@
+"""Cutting lineage with copies that outlive a lost executor."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from careops.sources.storage import shared_dir
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Compute `df` once and keep it in the session's shared checkpoint folder."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
