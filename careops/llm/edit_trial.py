@@ -1,0 +1,96 @@
+"""How document fingerprints react to an edit, tried on every document.
+
+The last quarter of each text is replaced by the beginning of the next
+document. A useful fingerprint stays close to that of the edited text and far from
+that of the next document.
+
+Documents are put in order of their key, so a task has each document's
+successor at hand. Only the first and last text of each partition leave their
+task, to be compared in a small second step.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from careops.llm.durable import durable
+from careops.llm.merkle import fingerprint, likeness
+
+_RESULT = {"key": pa.int64(), "n_chars": pa.int64(), "edited_sha256": pa.string(), "fingerprint": pa.string(),
+           "edited_fingerprint": pa.string(), "near_edited": pa.float64(), "near_next": pa.float64(),
+           "edge": pa.string(), "text": pa.string()}
+_SCHEMA = ("key long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+           "near_edited double, near_next double, edge string, text string")
+
+
+def edited_with(text: str, following: str) -> str:
+    """The text with its last quarter replaced by as much of the following one."""
+    size = len(text) // 4
+    return text[:len(text) - size] + following[:size]
+
+
+def _compared(key: int, text: str, tree: str, following: str, next_tree: str) -> tuple:
+    edited = edited_with(text, following)
+    changed = fingerprint(edited)
+    return (key, len(text), sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), tree, changed,
+            likeness(tree, changed), likeness(tree, next_tree), None, None)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * len(_RESULT)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, kind) for c, kind in zip(columns, _RESULT.values())], list(_RESULT))
+
+
+def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each row with the next; the first and last row are handed on with their text."""
+    last = None
+    for batch in batches:
+        rows = []
+        for key, text in zip(batch["key"].to_pylist(), batch["text"]):
+            text = text.as_py() or ""
+            tree = fingerprint(text)
+            if last is None:
+                rows.append((key, *[None] * 6, "first", text))
+            else:
+                rows.append(_compared(*last, text, tree))
+            last = key, text, tree
+        yield _batch(rows)
+    if last:
+        yield _batch([(last[0], *[None] * 6, "last", last[1])])
+
+
+def _edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the last row of each partition with the first of the next, and the very last with the very first."""
+    start = last = None
+    for batch in batches:
+        rows = []
+        for key, edge, text in zip(*(batch[c].to_pylist() for c in ("key", "edge", "text"))):
+            if edge == "last":
+                last = key, text, fingerprint(text)
+            elif start is None:
+                start = text
+            else:
+                rows.append(_compared(*last, text, fingerprint(text)))
+        yield _batch(rows)
+    if last:
+        yield _batch([_compared(*last, start, fingerprint(start))])
+
+
+def try_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document: both fingerprints, and how close it is to its edited text and to the next document.
+
+    Null text counts as empty; the document after the last is the first. Keys
+    are whole numbers and must be unique.
+    """
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
+    found = durable(rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(_neighbours, _SCHEMA))
+    # Two documents for each partition, whatever their number.
+    edges = found.where("edge is not null").select("key", "edge", "text").repartition(1).sortWithinPartitions(
+        "key", "edge").mapInArrow(_edges, _SCHEMA)
+    return found.where("edge is null").unionByName(edges).drop("edge", "text").withColumnRenamed("key", key)

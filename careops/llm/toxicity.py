@@ -256,3 +256,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
     return docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).mapInArrow(
         run, f"key {kind}, score double, passages array<struct<start:int,end:int>>"
     ).withColumnRenamed("key", key)
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+               threshold: float = 0.5) -> DataFrame:
+    """The documents that score below `threshold`, unchanged; the model is fitted on the labelled ones."""
+    found = score_toxicity(docs, fit_on_sample(docs, labels, key, text), key, text)
+    return docs.join(found.where(F.col("score") >= threshold).select(key), key, "left_anti").select(docs.columns)
