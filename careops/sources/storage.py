@@ -2,8 +2,8 @@
 
 Everything lives under one shared folder that every executor can reach. It
 is taken from the session: `spark.careops.outputDir` if set, else the
-session's checkpoint folder (`spark.checkpoint.dir`). Nothing falls back to a
-machine-local temporary folder.
+session's checkpoint folder (`spark.checkpoint.dir`), else its warehouse
+(`spark.sql.warehouse.dir`), which a cluster shares for stored tables anyway.
 """
 
 from __future__ import annotations
@@ -24,12 +24,7 @@ def shared_dir(spark: SparkSession) -> str:
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if checkpoint:
-        return checkpoint.rstrip("/")
-    raise RuntimeError(
-        f"no shared folder: set {OUTPUT_DIR_CONF} or {CHECKPOINT_DIR_CONF} on the session"
-    )
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
