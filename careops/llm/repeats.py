@@ -143,10 +143,10 @@ def _contexts(size: int):
 
 
 def _strings(size: int):
-    """Rows (string, key, start, n) for every string in the given stretches of a document.
+    """Rows (string, key, start, n, copied) for every string in the given stretches of a document.
 
-    Strings that stand earlier among those of one chunk have no identifier;
-    n of them follow each other.
+    Strings that stand earlier among those of one chunk are already marked as
+    copied; n of them follow each other, under an identifier that means nothing.
     """
     def told(pieces: list[np.ndarray], keys: list[int], starts: list[int]) -> pa.RecordBatch:
         lengths = np.array([len(p) for p in pieces])
@@ -158,8 +158,9 @@ def _strings(size: int):
         again[np.unique(string, return_index=True)[1]] = False
         head = np.flatnonzero(~again | np.r_[True, ~again[:-1] | (key[1:] != key[:-1]) | (start[1:] != start[:-1] + 1)])
         return pa.RecordBatch.from_arrays([
-            pa.array(string[head].view(np.int64), mask=again[head]), pa.array(key[head]),
-            pa.array(start[head]), pa.array(np.diff(np.r_[head, len(string)]))], ["string", "key", "start", "n"])
+            pa.array(np.where(again[head], head, string[head].view(np.int64))), pa.array(key[head]),
+            pa.array(start[head]), pa.array(np.diff(np.r_[head, len(string)])), pa.array(again[head])],
+            ["string", "key", "start", "n", "copied"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,12 +195,11 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     ).where("again or mixed").select("key", "start", "n", "again"))
     open_ = found.where("not again").groupBy("key").agg(
         F.collect_list(F.struct("start", "n")).alias("stretches"))
-    strings = durable(rows.join(open_, "key").mapInArrow(_strings(size), "string long, key long, start long, n long"))
+    strings = rows.join(open_, "key").mapInArrow(
+        _strings(size), "string long, key long, start long, n long, copied boolean")
     place = F.row_number().over(Window.partitionBy("string").orderBy("key", "start"))
-    later = strings.where("string is not null").withColumn("place", place).where("place > 1")
-    return found.where("again").select("key", "start", "n").unionByName(
-        later.select("key", "start", "n")).unionByName(
-        strings.where("string is null").select("key", "start", "n"))
+    later = strings.withColumn("place", place).where("copied or place > 1")
+    return found.where("again").select("key", "start", "n").unionByName(later.select("key", "start", "n"))
 
 
 def _kept(size: int):
