@@ -198,8 +198,8 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     strings = rows.join(open_, "key").mapInArrow(
         _strings(size), "string long, key long, start long, n long, copied boolean")
     place = F.row_number().over(Window.partitionBy("string").orderBy("key", "start"))
-    later = strings.withColumn("place", place).where("copied or place > 1")
-    return found.where("again").select("key", "start", "n").unionByName(later.select("key", "start", "n"))
+    later = durable(strings.withColumn("place", place).where("copied or place > 1").select("key", "start", "n"))
+    return found.where("again").select("key", "start", "n").unionByName(later)
 
 
 def _kept(size: int):
