@@ -31,6 +31,8 @@ WORD = re.compile(r"\w+")
 BEGINNINGS = (4, 5, 6, 8)
 # How much more common (log odds) and how often at least a toxic feature is.
 MIN_LOG_ODDS, MIN_DOCS = 2.5, 5
+# Added to a document's length, so that one doubtful word in a short text proves little.
+FEW_WORDS = 20
 _CACHED_WORDS = 300_000
 
 
@@ -111,7 +113,7 @@ def summaries(p: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = np.bincount(document, p, len(lengths))
     most = np.zeros(len(lengths))
     np.maximum.at(most, document, p)
-    return np.c_[np.ones(len(lengths)), np.log1p(total), np.sqrt(total / np.maximum(lengths, 1)), most]
+    return np.c_[np.ones(len(lengths)), np.log1p(total), np.sqrt(total / (lengths + FEW_WORDS)), most]
 
 
 def fit(texts: list[str | None], toxic: list[int], rounds: int = 40, rate: float = 0.3,
