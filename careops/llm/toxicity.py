@@ -25,8 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: At most so many documents of each label are fitted, by hash of the key.
+#: At most so many documents of each label are fitted, by hash of the key, and
+#: none that is longer. Every document is scored, whatever its length.
 MAX_DOCS_PER_LABEL = 3000
+MAX_FITTED_CHARS = 50_000
 WORD = re.compile(r"\w+")
 BEGINNINGS = (4, 5, 6, 8)
 # How much more common (log odds) and how often at least a toxic feature is.
@@ -34,6 +36,7 @@ MIN_LOG_ODDS, MIN_DOCS = 2.5, 5
 # Added to a document's length, so that one doubtful word in a short text proves little.
 FEW_WORDS = 20
 _CACHED_WORDS = 300_000
+_BLOCK = 1 << 18
 
 
 def features(word: str) -> list[str]:
@@ -119,27 +122,26 @@ def summaries(p: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def fit(texts: list[str | None], toxic: list[int], rounds: int = 40, rate: float = 0.3,
         penalty: float = 5e-5) -> ToxicityModel:
     """Fit the field and the document model on labelled texts."""
-    docs = [WORD.findall((t or "").lower()) for t in texts]
     label = np.array(toxic, float)
     number: dict[str, int] = {}
-    words = np.array([number.setdefault(w, len(number)) for d in docs for w in d], np.int64)
+    docs = [np.fromiter((number.setdefault(w, len(number)) for w in WORD.findall((t or "").lower())), np.int32)
+            for t in texts]
     lengths = np.array([len(d) for d in docs], np.int64)
+    words = np.concatenate([np.zeros(0, np.int32), *docs])
     ids: dict[str, int] = {}
-    pairs = np.array([(i, ids.setdefault(f, len(ids))) for w, i in number.items() for f in features(w)],
-                     np.int64).reshape(-1, 2)
-    document = np.repeat(np.arange(len(docs)), lengths)
+    pairs = np.fromiter((x for w, i in number.items() for f in features(w) for x in (i, ids.setdefault(f, len(ids)))),
+                        np.int32).reshape(-1, 2)
+    document = np.repeat(np.arange(len(docs), dtype=np.int32), lengths)
 
     # In how many toxic and other documents each feature occurs.
-    seen = np.unique(document * max(len(number), 1) + words)
-    seen_doc, seen_word = seen // max(len(number), 1), seen % max(len(number), 1)
     begins = np.searchsorted(pairs[:, 0], np.arange(len(number) + 1))
-    counts = np.diff(begins)
-    spread = np.repeat(np.arange(len(seen)), counts[seen_word])
-    offset = np.arange(len(spread)) - np.repeat(np.cumsum(counts[seen_word]) - counts[seen_word], counts[seen_word])
-    feature = pairs[begins[seen_word][spread] + offset, 1]
-    both = np.unique(seen_doc[spread] * max(len(ids), 1) + feature)
-    bad = np.bincount(both % max(len(ids), 1), label[both // max(len(ids), 1)], len(ids))
-    good = np.bincount(both % max(len(ids), 1), minlength=len(ids)) - bad
+    both = np.zeros((2, len(ids)))
+    for d, is_toxic in zip(docs, toxic):
+        own = np.unique(d)
+        n = begins[own + 1] - begins[own]
+        at = np.arange(n.sum()) + np.repeat(begins[own] - np.cumsum(n) + n, n)
+        both[int(is_toxic), np.unique(pairs[at, 1])] += 1
+    good, bad = both
     n_bad, n_good = max(label.sum(), 1), max(len(docs) - label.sum(), 1)
     odds = np.log((bad + 0.5) / n_bad) - np.log((good + 0.5) / n_good)
     telling = (odds > MIN_LOG_ODDS) & (bad >= MIN_DOCS)
@@ -154,11 +156,12 @@ def fit(texts: list[str | None], toxic: list[int], rounds: int = 40, rate: float
     pairs = np.c_[pairs[:, 0], slot[pairs[:, 1]]][slot[pairs[:, 1]] >= 0]
     chain = Chain.of(lengths)
     s, place = chain.steps, chain.place
-    timed_truth, timed_word = np.empty(len(words)), np.empty(len(words), np.int64)
+    timed_truth, timed_word = np.empty(len(words)), np.empty(len(words), np.int32)
     timed_truth[place], timed_word[place] = truth, words
-    after = np.concatenate([np.arange(s[t + 1], s[t + 2]) for t in range(len(s) - 2)] or [np.zeros(0, np.int64)])
-    ahead_of = np.concatenate([np.arange(s[t], s[t] + s[t + 2] - s[t + 1]) for t in range(len(s) - 2)]
-                              or [np.zeros(0, np.int64)])
+    ranges = lambda shift: np.concatenate([np.zeros(0, np.int32), *(
+        np.arange(s[t + shift], s[t + shift] + s[t + 2] - s[t + 1], dtype=np.int32) for t in range(len(s) - 2))])
+    ahead_of, after = ranges(0), ranges(1)  # neighbouring words
+    real = np.array([[((timed_truth[ahead_of] == i) & (timed_truth[after] == j)).sum() for j in (0, 1)] for i in (0, 1)])
     weights, bias, move = np.zeros(len(used)), -2.0, np.zeros((2, 2))
     square = [np.full(len(used), 1e-8), 1e-8, np.full((2, 2), 1e-8)]
     n = max(len(words), 1)
@@ -169,15 +172,15 @@ def fit(texts: list[str | None], toxic: list[int], rounds: int = 40, rate: float
         per_word = np.bincount(timed_word, error, len(number))
         slopes = [np.bincount(pairs[:, 1], per_word[pairs[:, 0]], len(used)) - penalty * n * weights / 100,
                   error.sum(), np.zeros((2, 2))]
-        if len(after):
-            here, there = ahead[ahead_of], x[after] + back[after]
-            joint = np.stack([np.zeros(len(after)) + move[0, 0], there + move[0, 1],
+        expected = np.zeros((2, 2))
+        for at in range(0, len(after), _BLOCK):
+            own, following = ahead_of[at:at + _BLOCK], after[at:at + _BLOCK]
+            here, there = ahead[own], x[following] + back[following]
+            joint = np.stack([np.full(len(own), move[0, 0]), there + move[0, 1],
                               here + move[1, 0], here + there + move[1, 1]])
             joint = np.exp(joint - joint.max(0))
-            expected = (joint / joint.sum(0)).sum(1).reshape(2, 2)
-            a, b = timed_truth[ahead_of], timed_truth[after]
-            real = np.array([[((1 - a) * (1 - b)).sum(), ((1 - a) * b).sum()], [(a * (1 - b)).sum(), (a * b).sum()]])
-            slopes[2] = real - expected
+            expected += (joint / joint.sum(0)).sum(1).reshape(2, 2)
+        slopes[2] = real - expected
         for i, slope in enumerate(slopes):
             square[i] = square[i] + slope ** 2
         weights = weights + rate * slopes[0] / np.sqrt(square[0])
@@ -205,10 +208,10 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     known = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).alias("label"))
     place = F.xxhash64(F.lit(6), key)
     chosen = [known.where(F.col("label") == v).orderBy(place, key).limit(per_label) for v in (0, 1)]
-    rows = docs.select(F.col(key), F.col(text).alias("text")).join(
+    rows = docs.select(F.col(key), F.col(text).alias("text")).where(
+        F.length(F.coalesce("text", F.lit(""))) <= MAX_FITTED_CHARS).join(
         F.broadcast(chosen[0].unionByName(chosen[1])), key).orderBy(key).select("text", "label").toArrow()
-    weights_of = rows["label"].to_pylist()
-    return fit(rows["text"].to_pylist(), weights_of)
+    return fit(rows["text"].to_pylist(), rows["label"].to_pylist())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
