@@ -8,7 +8,8 @@ documents than in others. Forward-backward marginals give each word's
 probability. A logistic model turns their sum, maximum and share into the
 document's score, and runs of likely words are the offending passages.
 
-The field is fitted in numpy on a bounded sample of labelled documents. Every
+The field is fitted in numpy, in one task, on a bounded sample of labelled
+documents. Every
 document is scored over its whole text. Null and empty texts get the score of
 a document without toxic words.
 """
@@ -16,6 +17,7 @@ a document without toxic words.
 from __future__ import annotations
 
 import math
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -210,8 +212,21 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     chosen = [known.where(F.col("label") == v).orderBy(place, key).limit(per_label) for v in (0, 1)]
     rows = docs.select(F.col(key), F.col(text).alias("text")).where(
         F.length(F.coalesce("text", F.lit(""))) <= MAX_FITTED_CHARS).join(
-        F.broadcast(chosen[0].unionByName(chosen[1])), key).orderBy(key).select("text", "label").toArrow()
-    return fit(rows["text"].to_pylist(), rows["label"].to_pylist())
+        F.broadcast(chosen[0].unionByName(chosen[1])), key)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic = [], []
+        for batch in batches:
+            texts += batch["text"].to_pylist()
+            toxic += batch["label"].to_pylist()
+        model = fit(texts, toxic)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(
+            (model.weights, model.bias, model.move, model.top))], pa.binary())], ["model"])
+
+    # The sample is bounded, so one task can hold it.
+    fitted = rows.repartition(1).sortWithinPartitions(key).select("text", F.col("label").cast("int")).mapInArrow(
+        run, "model binary").first()
+    return ToxicityModel(*pickle.loads(fitted.model)) if fitted else fit([], [])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
