@@ -9,9 +9,8 @@ probability. A logistic model turns their sum, maximum and share into the
 document's score, and runs of likely words are the offending passages.
 
 The field is fitted in numpy, in one task, on a bounded sample of labelled
-documents. Every
-document is scored over its whole text. Null and empty texts get the score of
-a document without toxic words.
+documents. Every document is scored over its whole text. Null and empty texts
+get the score of a document without toxic words.
 """
 
 from __future__ import annotations
@@ -39,6 +38,7 @@ MIN_LOG_ODDS, MIN_DOCS = 2.5, 5
 FEW_WORDS = 20
 _CACHED_WORDS = 300_000
 _BLOCK = 1 << 18
+_SIDE_BY_SIDE = 4096  # documents that go through the chain together
 
 
 def features(word: str) -> list[str]:
@@ -244,15 +244,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
                 return value
 
         known = Weights()
-        for batch in batches:
-            texts = [(t or "").lower() for t in batch["text"].to_pylist()]
-            found = [WORD.findall(t) for t in texts]
-            lengths = np.array([len(d) for d in found], np.int64)
-            x = np.fromiter((known[w] for d in found for w in d), float, int(lengths.sum()))
+        for batch in (b.slice(at, _SIDE_BY_SIDE) for b in batches for at in range(0, b.num_rows, _SIDE_BY_SIDE)):
+            docs = [np.fromiter(map(known.__getitem__, WORD.findall((t.as_py() or "").lower())), float)
+                    for t in batch["text"]]
+            lengths = np.array([len(d) for d in docs], np.int64)
+            x = np.concatenate(docs)
+            del docs
             p = field.marginals(x, lengths)
             scores, ends = field.scores(p, lengths), np.cumsum(lengths)
             passages = []
-            hit = np.bincount(np.repeat(np.arange(len(texts)), lengths), p >= 0.5, len(texts)) > 0
+            hit = np.bincount(np.repeat(np.arange(len(lengths)), lengths), p >= 0.5, len(lengths)) > 0
             for i, t in enumerate(batch["text"]):
                 runs: list[dict] = []
                 if hit[i]:
