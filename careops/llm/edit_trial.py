@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careops.llm.durable import durable
 from careops.llm.merkle import fingerprint, likeness
+from careops.sources.storage import run_dir
 
 _RESULT = {"key": pa.int64(), "n_chars": pa.int64(), "edited_sha256": pa.string(), "fingerprint": pa.string(),
            "edited_fingerprint": pa.string(), "near_edited": pa.float64(), "near_next": pa.float64(),
@@ -89,7 +89,10 @@ def try_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     are whole numbers and must be unique.
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    found = durable(rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(_neighbours, _SCHEMA))
+    table = run_dir(docs.sparkSession, "edit-trial")
+    rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(_neighbours, _SCHEMA).write.option(
+        "compression", "zstd").parquet(table)
+    found = docs.sparkSession.read.schema(_SCHEMA).parquet(table)
     # Two documents for each partition, whatever their number.
     edges = found.where("edge is not null").select("key", "edge", "text").repartition(1).sortWithinPartitions(
         "key", "edge").mapInArrow(_edges, _SCHEMA)
