@@ -11,6 +11,8 @@ sixteen integer digits.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -21,8 +23,8 @@ SUM_MONEY = DecimalType(22, 2)
 PCT = DecimalType(10, 1)
 
 # Text accepted as money once trimmed and stripped of thousands commas:
-# digits with an optional dot and at most two decimals.
-_MONEY_TEXT = r"^([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
+# digits with an optional dot and at most two decimals. Credit notes are negative.
+_MONEY_TEXT = r"^-?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
 
 # Operand types for quotients: Spark keeps 18 fractional digits for
 # decimal(20, s) / decimal(18, s).
@@ -56,6 +58,13 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
 
+def is_chosen(c: Column | str, values: Iterable) -> Column:
+    """True where a value is among those chosen; None among them chooses blanks."""
+    c, values = _col(c), list(values)
+    known = c.isin([v for v in values if v is not None])
+    return known | c.isNull() if None in values else known
+
+
 def month_key(d: Column | str) -> Column:
     """Sortable month label of a date, as 2023-08."""
     return F.date_format(_col(d), "yyyy-MM")

@@ -10,7 +10,7 @@ integer arithmetic: round_half_up(a / b) = (2a + b) // (2b) for a, b >= 0.
 
 from __future__ import annotations
 
-_MONEY_RE = r"^([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
+_MONEY_RE = r"^-?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
 
 
 def money_sql(col: str) -> str:

@@ -32,7 +32,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careops.functions.expressions import SUM_MONEY, ratio
+from careops.functions.expressions import SUM_MONEY, is_chosen, ratio
 from careops.functions.sql import with_typed
 from careops.sources.tables import Clinic
 
@@ -149,7 +149,7 @@ def _visit_rows(m: Clinic, wanted: set[tuple[str, str]]) -> DataFrame:
 
 def _slicer_condition(filters: Mapping[str, Sequence], skip: set[str]) -> Column | None:
     conds = [
-        F.col(_src(SLICERS[c], c)).isin(list(v))
+        is_chosen(_src(SLICERS[c], c), v)
         for c, v in filters.items()
         if c not in skip and SLICERS[c] != "billing"
     ]
@@ -188,7 +188,7 @@ def _bill_values(
     reach_by = [a for a in by if cols[a][0] != "billing"]
     bills = m.billing
     if "payment_method" in filters and "payment_method" not in skip:
-        bills = bills.where(F.col("payment_method").isin(filters["payment_method"]))
+        bills = bills.where(is_chosen("payment_method", filters["payment_method"]))
     sums = [_bill_measure(n)[1].alias(n) for n in measures]
     per_treatment = bills.groupBy("treatment_id", *[F.col(cols[a][1]).alias(_out(a)) for a in bill_by]).agg(*sums)
 
@@ -219,6 +219,11 @@ def _bill_values(
                 )
                 found = found.unionByName(bare, allowMissingColumns=True)
             tuples = found
+        chosen = [v for c, v in filters.items() if c not in skip and SLICERS[c] != "billing"]
+        if cond is not None and all(None in v for v in chosen):
+            # Bills without a treatment row reach no doctor, visit or patient: all blank.
+            tuples = tuples.unionByName(per_treatment.select("treatment_id").distinct().join(
+                m.treatments.select("treatment_id"), "treatment_id", "left_anti"), allowMissingColumns=True)
         how = "inner" if cond is not None else "left"
         grouped = per_treatment.join(tuples, "treatment_id", how)
     out_by = [_out(a) for a in by]
@@ -239,7 +244,7 @@ def _appointment_values(
     if cond is not None:
         visits = visits.where(cond)
     if "payment_method" in filters and "payment_method" not in skip:
-        paid_by = m.billing.where(F.col("payment_method").isin(filters["payment_method"])).select("treatment_id")
+        paid_by = m.billing.where(is_chosen("payment_method", filters["payment_method"])).select("treatment_id")
         treated = m.raw_treatments.select("treatment_id", "appointment_id").join(paid_by, "treatment_id", "left_semi")
         visits = visits.join(treated.select("appointment_id"), "appointment_id", "left_semi")
     aggs = []
@@ -337,39 +342,6 @@ def evaluate_measures(
     return merged.select(*exprs)
 
 
-def apply_slicers(m: Clinic, filters: Mapping[str, Sequence] | None) -> dict[str, DataFrame]:
-    """Typed tables narrowed by the slicers, as the model propagates them.
-
-    Dimensions are narrowed only by their own slicer; appointments, treatments
-    and bills by every slicer reaching them.
-    """
-    filters = _check(filters)
-    out = {t: m.typed(t) for t in ("patients", "doctors", "appointments", "treatments", "billing")}
-    for c, v in filters.items():
-        t = SLICERS[c]
-        if t in ("patients", "doctors"):
-            out[t] = out[t].where(F.col(c).isin(v))
-    appts = out["appointments"]
-    if "status" in filters:
-        appts = appts.where(F.col("status").isin(filters["status"]))
-    if "hospital_branch" in filters:
-        appts = appts.join(out["doctors"].select("doctor_id"), "doctor_id", "left_semi")
-    if "insurance_provider" in filters:
-        appts = appts.join(out["patients"].select("patient_id"), "patient_id", "left_semi")
-    bills = out["billing"]
-    if "payment_method" in filters:
-        bills = bills.where(F.col("payment_method").isin(filters["payment_method"]))
-    treatments = out["treatments"]
-    if any(c in filters for c in ("status", "hospital_branch", "insurance_provider")):
-        treatments = treatments.join(appts.select("appointment_id"), "appointment_id", "left_semi")
-        bills = bills.join(treatments.select("treatment_id"), "treatment_id", "left_semi")
-    if "payment_method" in filters:
-        treatments = treatments.join(bills.select("treatment_id"), "treatment_id", "left_semi")
-        appts = appts.join(treatments.select("appointment_id"), "appointment_id", "left_semi")
-    out["appointments"], out["treatments"], out["billing"] = appts, treatments, bills
-    return out
-
-
 def calendar_table(m: Clinic) -> DataFrame:
     """One row per day from the first to the last readable appointment date."""
     span = m.appointments.agg(

@@ -280,12 +280,13 @@ def revenue_mom_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def measures_under_slicers(spark: SparkSession, folder: str) -> DataFrame:
     """All measures by specialization and branch, under a sample slicer choice:
-    card and cash payments at any branch, every status, every insurer."""
+    card and cash payments for kept visits of self-paying patients, at two branches."""
     return measures.evaluate_measures(
         _m(spark, folder),
         list(measures.MEASURES),
         by=["specialization", "hospital_branch"],
-        filters={"payment_method": ["Credit Card", "Cash"]},
+        filters={"payment_method": ["Credit Card", "Cash"], "status": ["Completed"],
+                 "insurance_provider": [None], "hospital_branch": ["Central Hospital", "Westside Clinic"]},
     )
 
 

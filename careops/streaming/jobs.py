@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from careops.functions.expressions import month_key, pct, sum_if_status
 from careops.operators.cleaning import clean_appointments, clean_billing, clean_doctors
@@ -28,23 +29,28 @@ from careops.sources.files import is_directory
 from careops.sources.storage import state_dir
 from careops.sources.tables import RAW_SCHEMAS, read_raw, table_path
 
-MAX_FILES_PER_BATCH = 16
+# Input of one micro-batch, and how far behind the newest file one may be dated.
+# Exports can be copied in with any file time, so none is too old.
+BATCH_BYTES = 256 << 30
+ANY_AGE = "36500d"
 
 
-def read_table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_table_stream(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Streams the Parquet files of `table` from `folder`.
 
     The table may be a folder of part files (`<table>.parquet/`) or files
-    named `<table>*.parquet` directly in `folder`; new files are picked up as
-    they appear.
+    named `<table>.parquet` or `<table>-<number>.parquet` directly in `folder`;
+    new files are picked up as they appear, whatever their file time.
     """
     reader = spark.readStream.schema(RAW_SCHEMAS[table]).option(
-        "maxFilesPerTrigger", MAX_FILES_PER_BATCH
-    )
+        "maxBytesPerTrigger", batch_bytes
+    ).option("maxFileAge", ANY_AGE)
     path = table_path(folder, table)
     if is_directory(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
+    return reader.option("pathGlobFilter", f"{{{table},{table}-[0-9]*}}.parquet").parquet(folder)
 
 
 def _run_available(query) -> None:
@@ -58,8 +64,9 @@ def incremental_billing_load(spark: SparkSession, folder: str, target: str | Non
     """Appends newly arrived billing rows, typed as clean_billing, exactly once.
 
     Returns the stored table (all rows loaded so far, by this and earlier runs).
+    Each target keeps its own progress, so a new one receives every row.
     """
-    base = state_dir(spark, "incremental_billing_load", folder)
+    base = state_dir(spark, "incremental_billing_load", f"{folder} {target}" if target else folder)
     target = target or f"{base}/table"
     stream = clean_billing(read_table_stream(spark, folder, "billing"))
     query = (
@@ -80,14 +87,12 @@ def _store_snapshot(path: str):
     return write
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+def _latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    if not is_directory(spark, path):  # no file has arrived yet
+        return spark.createDataFrame([], schema)
     stored = spark.read.parquet(path)
-    newest = stored.agg(F.max("batch_id").alias("_newest"))
-    return (
-        stored.join(newest, F.col("batch_id") == F.col("_newest"), "inner")
-        .drop("batch_id", "_newest")
-        .dropDuplicates()
-    )
+    newest = stored.agg(F.max("batch_id")).first()[0]
+    return stored.where(F.col("batch_id") == newest).drop("batch_id").dropDuplicates()
 
 
 def _run_stateful(spark: SparkSession, agg: DataFrame, base: str) -> DataFrame:
@@ -99,7 +104,7 @@ def _run_stateful(spark: SparkSession, agg: DataFrame, base: str) -> DataFrame:
         .start()
     )
     _run_available(query)
-    return _latest_snapshot(spark, f"{base}/snapshots")
+    return _latest_snapshot(spark, f"{base}/snapshots", agg.schema)
 
 
 def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,15 +121,19 @@ def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_doctor_no_shows(spark: SparkSession, folder: str) -> DataFrame:
-    """No-show counts per doctor kept current as appointments stream in."""
+    """No-show counts per doctor kept current as appointments stream in.
+
+    Visits are counted before doctors are looked up, so those that arrive
+    ahead of their doctor's row are there when it does.
+    """
     base = state_dir(spark, "streaming_doctor_no_shows", folder)
     doctors = clean_doctors(read_raw(spark, folder, "doctors")).select("doctor_id")
     visits = clean_appointments(read_table_stream(spark, folder, "appointments"))
-    counts = visits.join(doctors, "doctor_id", "inner").groupBy("doctor_id").agg(
+    counts = visits.groupBy("doctor_id").agg(
         F.count(F.lit(1)).alias("total_appointments"),
         F.count_if(F.col("status") == "No-show").alias("no_shows"),
     )
-    latest = _run_stateful(spark, counts, base)
+    latest = _run_stateful(spark, counts, base).join(doctors, "doctor_id", "left_semi")
     return latest.select(
         "doctor_id",
         F.col("total_appointments").cast("long"),

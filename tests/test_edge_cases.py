@@ -42,7 +42,7 @@ def test_money_and_date_text(spark):
         "v string",
     )
     got = [r[0] for r in df.select(parse_money("v")).collect()]
-    assert got == [Decimal("3941.97"), Decimal("12.00"), Decimal("1.50"), None, None, None, None, None, None]
+    assert got == [Decimal("3941.97"), Decimal("12.00"), Decimal("1.50"), None, None, None, None, None, Decimal("-4.00")]
     dates = spark.createDataFrame([(" 2023-08-01 ",), ("2023/08/01",), ("",), (None,), ("2023-02-30",)], "v string")
     got = [r[0] for r in dates.select(parse_date("v")).collect()]
     assert got == [dt.date(2023, 8, 1), None, None, None, None]

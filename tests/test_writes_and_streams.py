@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import tempfile
 from decimal import Decimal
@@ -12,6 +13,7 @@ from careops.operators import attendance, revenue
 from careops.plans import pipelines
 from careops.sources.files import read_csv, write_csv
 from careops.sources.tables import TABLES, Clinic
+from careops.operators import measures
 from careops.streaming import jobs as streams
 from tests.fixtures import BILLING, PATIENTS, tiny_clinic, write_tiny_clinic
 
@@ -98,6 +100,39 @@ def test_incremental_load_survives_restarts(spark):
     assert _rows(final) == _rows(m.billing.union(m.billing.where("bill_id = 'B1'")))
 
 
+def test_streams_read_old_files_late_doctors_and_empty_folders(spark):
+    src, parts = tempfile.mkdtemp(prefix="careops-late-"), tempfile.mkdtemp(prefix="careops-late-parts-")
+    m = tiny_clinic(spark)
+    m.raw_doctors.limit(0).write.parquet(f"{src}/doctors.parquet")
+    assert streams.streaming_monthly_revenue(spark, src).count() == 0
+    for name, rows in (("1", "bill_id <= 'B2'"), ("2", "bill_id > 'B2'"), ("_archive", "true")):
+        m.raw_billing.where(rows).coalesce(1).write.parquet(f"{parts}/{name}")
+        shutil.copy(_parquet_files(f"{parts}/{name}")[0], f"{src}/billing{'' if name[0] == '_' else '-'}{name}.parquet")
+    os.utime(f"{src}/billing-1.parquet", (0, 0))
+    assert streams.incremental_billing_load(spark, src).count() == m.billing.count()
+    other = f"{parts}/other-target"
+    assert streams.incremental_billing_load(spark, src, other).count() == m.billing.count()
+    assert _rows(streams.streaming_monthly_revenue(spark, src)) == _rows(revenue.monthly_revenue(m))
+    # Visits arrive first, their doctors later.
+    m.raw_appointments.coalesce(1).write.parquet(f"{parts}/visits")
+    shutil.copy(_parquet_files(f"{parts}/visits")[0], f"{src}/appointments-1.parquet")
+    assert streams.streaming_doctor_no_shows(spark, src).count() == 0
+    m.raw_doctors.write.mode("append").parquet(f"{src}/doctors.parquet")
+    got = {r["doctor_id"]: r["total_appointments"] for r in streams.streaming_doctor_no_shows(spark, src).collect()}
+    want = {r["doctor_id"]: r["total_appointments"] for r in attendance.doctor_no_show_rates(m).collect()}
+    assert got == want
+
+
+def test_blank_slicer_values(spark):
+    m = tiny_clinic(spark)
+    total = lambda **chosen: measures.evaluate_measures(
+        m, ["total_appointments"], filters=chosen).first()["total_appointments"] or 0
+    insurers = [r[0] for r in m.patients.select("insurance_provider").distinct().collect()]
+    visits = m.appointments.join(m.patients.where("insurance_provider is null"), "patient_id").count()
+    assert total(insurance_provider=[None]) == visits + m.appointments.join(m.patients, "patient_id", "left_anti").count()
+    assert total(insurance_provider=[*insurers, None]) == total()
+
+
 def test_streaming_aggregates_equal_batch(spark, folder):
     m = Clinic.read(spark, folder)
     assert _rows(streams.streaming_monthly_revenue(spark, folder)) == _rows(revenue.monthly_revenue(m))
