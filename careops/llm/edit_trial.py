@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from careops.llm.merkle import fingerprint, likeness
 from careops.sources.storage import run_dir
 
-_RESULT = {"key": pa.int64(), "n_chars": pa.int64(), "edited_sha256": pa.string(), "fingerprint": pa.string(),
-           "edited_fingerprint": pa.string(), "near_edited": pa.float64(), "near_next": pa.float64(),
+# `both` holds the two fingerprints; as one value they compress to little more than one.
+_RESULT = {"key": pa.int64(), "n_chars": pa.int64(), "edited_sha256": pa.string(), "both": pa.string(),
+           "near_edited": pa.float64(), "near_next": pa.float64(),
            "edge": pa.string(), "text": pa.string()}
-_SCHEMA = ("key long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+_SCHEMA = ("key long, n_chars long, edited_sha256 string, both string, "
            "near_edited double, near_next double, edge string, text string")
 
 
@@ -37,7 +38,7 @@ def edited_with(text: str, following: str) -> str:
 def _compared(key: int, text: str, tree: str, following: str, next_tree: str) -> tuple:
     edited = edited_with(text, following)
     changed = fingerprint(edited)
-    return (key, len(text), sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), tree, changed,
+    return (key, len(text), sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), f"{tree}\n{changed}",
             likeness(tree, changed), likeness(tree, next_tree), None, None)
 
 
@@ -56,13 +57,13 @@ def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text.as_py() or ""
             tree = fingerprint(text)
             if last is None:
-                rows.append((key, *[None] * 6, "first", text))
+                rows.append((key, *[None] * 5, "first", text))
             else:
                 rows.append(_compared(*last, text, tree))
             last = key, text, tree
         yield _batch(rows)
     if last:
-        yield _batch([(last[0], *[None] * 6, "last", last[1])])
+        yield _batch([(last[0], *[None] * 5, "last", last[1])])
 
 
 def _edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,4 +97,7 @@ def try_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     # Two documents for each partition, whatever their number.
     edges = found.where("edge is not null").select("key", "edge", "text").repartition(1).sortWithinPartitions(
         "key", "edge").mapInArrow(_edges, _SCHEMA)
-    return found.where("edge is null").unionByName(edges).drop("edge", "text").withColumnRenamed("key", key)
+    trees = F.split("both", "\n")
+    return found.where("edge is null").unionByName(edges).select(
+        F.col("key").alias(key), "n_chars", "edited_sha256", trees[0].alias("fingerprint"),
+        trees[1].alias("edited_fingerprint"), "near_edited", "near_next")
