@@ -160,7 +160,8 @@ def _slicer_attrs(filters: Mapping[str, Sequence], skip: set[str]) -> set[tuple[
     return {(SLICERS[c], c) for c in filters if c not in skip and SLICERS[c] != "billing"}
 
 
-def _check(filters: Mapping[str, Sequence] | None) -> dict[str, list]:
+def check_slicers(filters: Mapping[str, Sequence] | None) -> dict[str, list]:
+    """The slicers as lists; unknown names are an error."""
     filters = dict(filters or {})
     for c in filters:
         if c not in SLICERS:
@@ -280,7 +281,7 @@ def evaluate_measures(
     measure. Money measures are decimal(22,2) (null when no amount); counts
     are bigint; rates are unrounded doubles.
     """
-    filters = _check(filters)
+    filters = check_slicers(filters)
     by = list(by)
     out_by = [_out(a) for a in by]
     for n in measures:
@@ -288,23 +289,28 @@ def evaluate_measures(
             raise ValueError(f"unknown measure {n!r}; measures are {MEASURES}")
     frames: list[DataFrame] = []
 
-    # Bill sums: those without an own filter share one pass.
-    need_total = any(n in ("total_revenue", "collection_rate") for n in measures)
-    own = [n for n in ("revenue_collected", "revenue_outstanding", "revenue_failed") if n in measures]
-    if "collection_rate" in measures and "revenue_collected" not in own:
-        own.append("revenue_collected")
-    if need_total:
-        frames.append(_bill_values(m, ["total_revenue"], by, filters, set()))
-    if own:
-        frames.append(_bill_values(m, own, by, filters, {"payment_status"}))
-
-    need_count = any(n in APPOINTMENT_MEASURES for n in measures)
-    if need_count:
-        frames.append(_appointment_values(m, ["total_appointments"], by, filters, set()))
-    if any(n in ("no_show_count", "no_show_rate") for n in measures):
-        frames.append(_appointment_values(m, ["no_show_count"], by, filters, {"status"}))
-    if "completion_rate" in measures:
-        frames.append(_appointment_values(m, ["completed_count"], by, filters, {"status"}))
+    # A measure with its own condition needs its own pass only where that
+    # column is sliced or grouped; all others share one pass per fact table.
+    used = set(filters) | {resolve(a)[1] for a in by}
+
+    def passes(values, plain: list[str], own: list[str], column: str) -> list[DataFrame]:
+        groups = [(plain, set()), (own, {column})] if column in used else [(plain + own, set())]
+        return [values(m, names, by, filters, skip) for names, skip in groups if names]
+
+    wanted = set(measures)
+    if "collection_rate" in wanted:
+        wanted |= {"total_revenue", "revenue_collected"}
+    if wanted & set(APPOINTMENT_MEASURES):
+        wanted.add("total_appointments")
+    if "no_show_rate" in wanted:
+        wanted.add("no_show_count")
+    if "completion_rate" in wanted:
+        wanted.add("completed_count")
+    own_sums = ("revenue_collected", "revenue_outstanding", "revenue_failed")
+    frames += passes(_bill_values, [n for n in ("total_revenue",) if n in wanted],
+                     [n for n in own_sums if n in wanted], "payment_status")
+    frames += passes(_appointment_values, [n for n in ("total_appointments",) if n in wanted],
+                     [n for n in ("no_show_count", "completed_count") if n in wanted], "status")
 
     # Frames of measures with an own condition lack that column when it is a
     # group column: their value repeats across its groups. The full frames
@@ -364,10 +370,8 @@ def attendance_measures_by_month(m: Clinic) -> DataFrame:
         ["total_appointments", "no_show_count", "no_show_rate", "completion_rate"],
         by=["month_sort", "month_year"],
     )
-    months = calendar_months(m)
-    dated = months.join(vals, ["month_sort", "month_year"], "left")
-    undated = vals.where(F.col("month_sort").isNull())
-    both = dated.unionByName(undated)
+    # Months without visits come from the calendar, undated visits from the measures.
+    both = calendar_months(m).join(vals, ["month_sort", "month_year"], "full")
     return both.select(
         "month_sort",
         "month_year",
@@ -393,6 +397,33 @@ def revenue_mom_calendar(m: Clinic) -> DataFrame:
     return rev.withColumn("mom_pct", ratio(F.col("revenue") - prev, prev))
 
 
+def revenue_trend(m: Clinic, by: str = "specialization", filters: Mapping[str, Sequence] | None = None) -> DataFrame:
+    """Monthly revenue per value of any attribute, with its change from the month before.
+
+    Every value found under the slicers has a row for each calendar month;
+    a month without bills has revenue 0.
+    """
+    found = evaluate_measures(m, ["total_revenue"], by=[by, "month_sort"], filters=filters).where(
+        F.col("month_sort").isNotNull()).select(
+        F.col(_out(by)).cast("string").alias("group_value"), "month_sort", "total_revenue")
+    span = m.appointments.agg(
+        F.trunc(F.min("appointment_date"), "month").alias("lo"), F.max("appointment_date").alias("hi"),
+        F.lit(1).alias("_one"))
+    month = calendar_columns(F.col("month"))
+    # One row holds the calendar's span; each group value spreads over its months.
+    months = (
+        found.select("group_value").distinct().withColumn("_one", F.lit(1))
+        .join(F.broadcast(span), "_one")
+        .select("group_value", F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month"))
+        .select("group_value", month["month_sort"].alias("month_sort"), month["month_year"].alias("month_year"),
+                F.lit(0).cast(SUM_MONEY).alias("total_revenue"))
+    )
+    revenue = months.unionByName(found, allowMissingColumns=True).groupBy("group_value", "month_sort").agg(
+        F.max("month_year").alias("month_year"), F.sum("total_revenue").cast(SUM_MONEY).alias("revenue"))
+    prev = F.lag("revenue").over(Window.partitionBy("group_value").orderBy("month_sort"))
+    return revenue.withColumn("mom_pct", ratio(F.col("revenue") - prev, prev))
+
+
 def revenue_measures_by_branch(m: Clinic) -> DataFrame:
     """Per hospital branch reached by bills: the five revenue measures."""
     return evaluate_measures(m, list(BILL_MEASURES), by=["hospital_branch"])
@@ -452,3 +483,17 @@ SELECT month_sort, month_year, revenue,
        {_ratio_sql('revenue - lag(revenue) OVER (ORDER BY month_sort)', 'lag(revenue) OVER (ORDER BY month_sort)')} AS mom_pct
 FROM mr
 """)
+
+REVENUE_TREND_UNDER_SLICERS_SQL = with_typed(_CALENDAR_CTE + f"""
+, reach AS (SELECT DISTINCT t.treatment_id, d.specialization AS group_value,
+                   CAST(year(a.appointment_date) * 100 + month(a.appointment_date) AS INTEGER) AS month_sort
+            FROM t JOIN a ON t.appointment_id = a.appointment_id LEFT JOIN d ON a.doctor_id = d.doctor_id
+            LEFT JOIN p ON a.patient_id = p.patient_id
+            WHERE a.appointment_date IS NOT NULL AND p.insurance_provider IS NULL)
+, paid AS (SELECT r.group_value, r.month_sort, b.amount FROM b JOIN reach r ON b.treatment_id = r.treatment_id)
+, mr AS (SELECT g.group_value, m.month_sort, m.month_year, CAST(coalesce(sum(paid.amount), 0) AS DECIMAL(22,2)) AS revenue
+         FROM (SELECT DISTINCT group_value FROM paid) g CROSS JOIN months m LEFT JOIN paid
+           ON paid.group_value IS NOT DISTINCT FROM g.group_value AND paid.month_sort = m.month_sort GROUP BY 1, 2, 3)
+SELECT group_value, month_sort, month_year, revenue, {_ratio_sql('revenue - lag(revenue) OVER w', 'lag(revenue) OVER w')} AS mom_pct
+FROM mr WINDOW w AS (PARTITION BY group_value ORDER BY month_sort)
+""")

@@ -15,12 +15,14 @@ from careops.operators import (
     attendance,
     attribution,
     cleaning,
+    collection,
     dashboard,
     measures,
     profile,
     quality,
     ranking,
     revenue,
+    staffing,
     views,
 )
 from careops.operators import approx as approx_ops
@@ -290,6 +292,17 @@ def measures_under_slicers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def revenue_trend_under_slicers(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue from self-paying patients per specialization, with its monthly change."""
+    return measures.revenue_trend(_m(spark, folder), filters={"insurance_provider": [None]})
+
+
+def patient_mix_under_slicers(spark: SparkSession, folder: str) -> DataFrame:
+    """Age and gender of the patients who missed a visit at the Central Hospital."""
+    return dashboard.dash_age_gender(
+        _m(spark, folder), {"hospital_branch": ["Central Hospital"], "status": ["No-show"]})
+
+
 def dash_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.dash_kpis(_m(spark, folder))
 
@@ -331,3 +344,34 @@ def approx_distinct_patients_by_branch(spark: SparkSession, folder: str) -> Data
 
 def approx_patient_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.approx_patient_spend_quantiles(_m(spark, folder))
+
+
+# Collection follow-up and staffing
+
+
+def monthly_revenue_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return collection.monthly_revenue_drivers(_m(spark, folder))
+
+
+def failed_payment_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return collection.failed_payment_drivers(_m(spark, folder))
+
+
+def outstanding_aging(spark: SparkSession, folder: str) -> DataFrame:
+    return collection.outstanding_aging(_m(spark, folder))
+
+
+def treatment_to_bill_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return collection.treatment_to_bill_lag(_m(spark, folder))
+
+
+def doctor_no_show_expected(spark: SparkSession, folder: str) -> DataFrame:
+    return staffing.doctor_no_show_expected(_m(spark, folder))
+
+
+def doctor_weekday_load(spark: SparkSession, folder: str) -> DataFrame:
+    return staffing.doctor_weekday_load(_m(spark, folder))
+
+
+def patient_return_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return staffing.patient_return_rate(_m(spark, folder))

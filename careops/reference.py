@@ -5,12 +5,14 @@ from __future__ import annotations
 from careops.operators import (
     attendance,
     attribution,
+    collection,
     dashboard,
     measures,
     profile,
     quality,
     ranking,
     revenue,
+    staffing,
     views,
 )
 
@@ -25,5 +27,5 @@ def _collect(*modules) -> dict[str, str]:
 
 
 REFERENCE_SQL: dict[str, str] = _collect(
-    profile, revenue, attendance, attribution, quality, ranking, measures, dashboard, views
+    profile, revenue, attendance, attribution, quality, ranking, measures, dashboard, views, collection, staffing
 )
