@@ -26,6 +26,7 @@ from careops.operators import (
     views,
 )
 from careops.operators import approx as approx_ops
+from careops.plans import pipelines
 from careops.sources.storage import run_dir
 from careops.sources.tables import Clinic
 
@@ -303,6 +304,12 @@ def patient_mix_under_slicers(spark: SparkSession, folder: str) -> DataFrame:
         _m(spark, folder), {"hospital_branch": ["Central Hospital"], "status": ["No-show"]})
 
 
+def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored dashboard, refreshed for two branches."""
+    return pipelines.refresh_dashboard(
+        spark, folder, {"hospital_branch": ["Central Hospital", "Westside Clinic"]})
+
+
 def dash_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.dash_kpis(_m(spark, folder))
 

@@ -37,13 +37,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
-def ingest_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def ingest_csv(spark: SparkSession, path: str, table: str, line_breaks: bool = True) -> DataFrame:
     """Reads a raw headed CSV export of `table` as text, headers stripped.
 
     Every column is read as text first: a decimal schema applied to padded
     money text would silently give null. Typing is left to the cleaning jobs.
+    Where no value holds a line break, say so with `line_breaks=False`: a large
+    file is then read by many tasks.
     """
-    raw = spark.read.options(**{**CSV_OPTIONS, "inferSchema": "false"}).csv(path)
+    raw = spark.read.options(**{**CSV_OPTIONS, "multiLine": str(line_breaks).lower()}).csv(path)
     raw = normalize_headers(raw)
     schema = RAW_SCHEMAS[table]
     return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

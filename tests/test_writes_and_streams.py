@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from careops.operators import attendance, revenue
-from careops.plans import pipelines
+from careops.plans import pipelines, warehouse
 from careops.sources.files import read_csv, write_csv
 from careops.sources.tables import TABLES, Clinic
 from careops.operators import measures
@@ -65,15 +65,45 @@ def test_load_warehouse_gates_rows(spark):
     for t in TABLES:
         m.raw(t).coalesce(1).write.parquet(f"{path}/{t}.parquet")
     got = {r["table_name"]: (r["rows_read"], r["rows_loaded"], r["rows_rejected"])
-           for r in pipelines.load_warehouse(spark, path, database="gate_test").collect()}
+           for r in warehouse.load_warehouse(spark, path, database="gate_test").collect()}
     # B1 loads once (one copy rejected); both B2 rows differ, so both go;
     # B5 names a missing treatment.
     assert got["billing"] == (7, 3, 4)
     assert got["patients"] == (4, 4, 0)
     stored = {r["bill_id"] for r in spark.table("gate_test.billing").collect()}
     assert stored == {"B1", "B3", "B4"}
-    again = {r["table_name"]: r["rows_loaded"] for r in pipelines.load_warehouse(spark, path, database="gate_test").collect()}
+    again = {r["table_name"]: r["rows_loaded"] for r in warehouse.load_warehouse(spark, path, database="gate_test").collect()}
     assert again["billing"] == 3
+    assert spark.table("gate_test.master_view").count() == 3
+
+
+def test_gate_rejects_null_keys_and_children_of_rejected_parents(spark):
+    path = tempfile.mkdtemp(prefix="careops-gate-")
+    changed = (PATIENTS[0][0], "Other", *PATIENTS[0][2:])
+    m = tiny_clinic(spark, patients=[*PATIENTS, changed, PATIENTS[3], (None, *PATIENTS[3][1:])])
+    for t in TABLES:
+        m.raw(t).write.parquet(f"{path}/{t}.parquet")
+    got = {r["table_name"]: tuple(r)[1:] for r in warehouse.load_warehouse(spark, path, "gate_test").collect()}
+    # Both P1 rows differ, so they go, and with them P1's visits, treatments and bills.
+    assert got == {"patients": (7, 3, 4), "doctors": (3, 3, 0), "appointments": (5, 2, 3), "treatments": (4, 1, 3),
+                   "billing": (5, 1, 4)}
+
+
+def test_reconciliation_follows_bills_to_the_view(spark, folder):
+    for _ in range(2):
+        got = {r["month_year"]: tuple(r)[1:] for r in
+               warehouse.warehouse_revenue_reconciliation(spark, folder, "reconciled").collect()}
+        # April holds a bill for an unknown treatment.
+        assert got["2023-04"] == (2, 1, 1, Decimal("450.00"), Decimal("450.00"), Decimal("450.00"))
+        assert got["2023-02"][:3] == (2, 2, 2) and len(got) == 3
+
+
+def test_refresh_replaces_stored_datasets(spark, folder):
+    first = {r["dataset"]: r["rows"] for r in pipelines.refresh_dashboard(spark, folder, None, "board").collect()}
+    assert first["dash_branch_revenue"] == 2
+    pipelines.refresh_dashboard(spark, folder, {"hospital_branch": ["North"]}, "board")
+    assert [tuple(r)[:2] for r in spark.table("board.dash_branch_revenue").collect()] == [("North", Decimal("1300.01"))]
+    assert spark.table("board.dash_doctor_no_shows").count() == 2
 
 
 def test_quality_report_counts(spark, folder):
