@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from careops.functions.expressions import SUM_MONEY, avg_money, full_name, pct
 from careops.functions.sql import avg_money_sql, pct_count_sql, with_typed
+from careops.operators.ranking import rank_from_top, with_position
 from careops.sources.tables import Clinic
 
 PATIENT = "patient"
@@ -101,14 +102,12 @@ def _lineage_pairs(m: Clinic) -> DataFrame:
 
 
 def doctor_patient_pairs(m: Clinic, via: str = PATIENT) -> DataFrame:
-    """Pair statistics per (doctor_id, patient_id), for known doctors only."""
+    """Pair statistics per (doctor_id, patient_id), unknown doctors included."""
     if via == PATIENT:
-        pairs = _patient_join_pairs(m)
-    elif via == LINEAGE:
-        pairs = _lineage_pairs(m)
-    else:
-        raise ValueError(f"via must be {PATIENT!r} or {LINEAGE!r}, not {via!r}")
-    return pairs.join(m.doctors.select("doctor_id"), "doctor_id", "left_semi")
+        return _patient_join_pairs(m)
+    if via == LINEAGE:
+        return _lineage_pairs(m)
+    raise ValueError(f"via must be {PATIENT!r} or {LINEAGE!r}, not {via!r}")
 
 
 def _per_doctor(pairs: DataFrame) -> DataFrame:
@@ -136,8 +135,7 @@ def revenue_by_doctor(m: Clinic, via: str = PATIENT) -> DataFrame:
     With via="patient" revenue is multiplied by visits per patient (see the
     module docstring); via="lineage" counts each bill once per treatment row.
     """
-    d = _per_doctor(doctor_patient_pairs(m, via)).join(_doctor_attrs(m), "doctor_id")
-    return d.select(
+    return _doctor_rows(m, via).select(
         "doctor_id",
         "doctor_name",
         "specialization",
@@ -184,28 +182,15 @@ def branch_performance(m: Clinic, via: str = PATIENT) -> DataFrame:
     pairs = doctor_patient_pairs(m, via).join(
         m.doctors.select("doctor_id", "hospital_branch"), "doctor_id"
     )
-    per_doctor = pairs.groupBy("hospital_branch", "doctor_id").agg(
-        F.sum("appts").alias("appts"),
-        F.sum("pairs").alias("pairs"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("noshow_pairs").alias("noshow_pairs"),
-    )
-    g = per_doctor.groupBy("hospital_branch").agg(
-        F.count(F.lit(1)).alias("doctor_count"),
+    # Both distinct counts come from one pass over rows already reduced to doctor and patient.
+    out = pairs.groupBy("hospital_branch").agg(
+        F.count_distinct("doctor_id").alias("doctor_count"),
+        F.count_distinct("patient_id").alias("unique_patients"),
         F.sum("appts").alias("total_appointments"),
         F.sum("revenue").alias("revenue"),
         F.sum("pairs").alias("pairs"),
         F.sum("noshow_pairs").alias("noshow_pairs"),
     )
-    # Distinct patients per branch as its own two-step aggregate, instead of
-    # several distinct counts in one Aggregate (which Spark expands per row).
-    patients = (
-        pairs.select("hospital_branch", "patient_id")
-        .distinct()
-        .groupBy("hospital_branch")
-        .agg(F.count(F.lit(1)).alias("unique_patients"))
-    )
-    out = g.join(patients, "hospital_branch")
     return out.select(
         "hospital_branch",
         "doctor_count",
@@ -219,17 +204,15 @@ def branch_performance(m: Clinic, via: str = PATIENT) -> DataFrame:
 def doctor_revenue_rank(m: Clinic, via: str = PATIENT) -> DataFrame:
     """Doctors ranked by unrounded revenue within their specialization.
 
-    Ties share a rank and leave a gap; a null revenue ranks last. The window
-    is partitioned by specialization over one row per doctor.
+    Ties share a rank and leave a gap; a null revenue ranks last.
     """
-    w = Window.partitionBy("specialization").orderBy(F.desc_nulls_last("revenue"))
-    d = _doctor_rows(m, via).withColumn("rank_in_specialization", F.rank().over(w))
+    d = with_position(_doctor_rows(m, via), "revenue", within="specialization")
     return d.select(
         "doctor_id",
         "doctor_name",
         "specialization",
         F.round(F.col("revenue"), 2).cast(SUM_MONEY).alias("total_revenue"),
-        F.col("rank_in_specialization").cast("int").alias("rank_in_specialization"),
+        rank_from_top().alias("rank_in_specialization"),
     )
 
 

@@ -122,8 +122,8 @@ def _src(table: str, col: str) -> str:
     return f"{table}__{col}" if table in ("doctors", "patients") else col
 
 
-def _visit_rows(m: Clinic, wanted: set[tuple[str, str]]) -> DataFrame:
-    """Appointments with the requested doctor, patient and calendar attributes.
+def _with_attributes(m: Clinic, base: DataFrame, wanted: set[tuple[str, str]]) -> DataFrame:
+    """Appointments, or groups of them, with the requested doctor, patient and calendar attributes.
 
     Dimensions are left-joined, so an appointment whose doctor or patient is
     unknown keeps its row with null attributes (its own doctor_id stays on the
@@ -131,10 +131,6 @@ def _visit_rows(m: Clinic, wanted: set[tuple[str, str]]) -> DataFrame:
     dimension is one row per key; the optimizer broadcasts it only when its
     measured size allows.
     """
-    base = m.appointments.select(
-        "appointment_id", "doctor_id", "patient_id", "appointment_date",
-        "appointment_time", "reason_for_visit", "status", "month_label",
-    )
     for table, key in (("doctors", "doctor_id"), ("patients", "patient_id")):
         cols = sorted({c for t, c in wanted if t == table})
         if cols:
@@ -201,7 +197,7 @@ def _bill_values(
             "treatment_id", "appointment_id", "treatment_type", "description", "treatment_date"
         )
         if any(t != "treatments" for t, _ in wanted):
-            visits = _visit_rows(m, wanted)
+            visits = _with_attributes(m, m.appointments, wanted)
             reach = reach.join(visits, "appointment_id", "left")
         cond = _slicer_condition(filters, skip)
         if cond is not None:
@@ -240,22 +236,24 @@ def _appointment_values(
     for a, (t, _) in cols.items():
         if t in ("billing", "treatments"):
             raise ValueError(f"appointment measures cannot be grouped by {a!r}")
-    visits = _visit_rows(m, set(cols.values()) | _slicer_attrs(filters, skip))
-    cond = _slicer_condition(filters, skip)
-    if cond is not None:
-        visits = visits.where(cond)
+    visits = m.appointments
     if "payment_method" in filters and "payment_method" not in skip:
         paid_by = m.billing.where(is_chosen("payment_method", filters["payment_method"])).select("treatment_id")
         treated = m.raw_treatments.select("treatment_id", "appointment_id").join(paid_by, "treatment_id", "left_semi")
         visits = visits.join(treated.select("appointment_id"), "appointment_id", "left_semi")
-    aggs = []
-    for n in measures:
-        if n == "total_appointments":
-            aggs.append(F.count(F.lit(1)).alias(n))
-        else:
-            target = {"no_show_count": "No-show", "completed_count": "Completed"}[n]
-            aggs.append(F.count_if(F.col("status") == target).alias(n))
-    return visits.groupBy(*[F.col(_src(*cols[a])).alias(_out(a)) for a in by]).agg(*aggs)
+    # Visits are counted per doctor, patient or day before meeting their
+    # attributes, so a doctor with very many visits is one row in the join.
+    wanted = set(cols.values()) | _slicer_attrs(filters, skip)
+    links = {"doctors": "doctor_id", "patients": "patient_id", "calendar": "appointment_date"}
+    keys = sorted({links.get(t, c) for t, c in wanted})
+    status = {"no_show_count": "No-show", "completed_count": "Completed"}
+    counted = visits.groupBy(*keys).agg(*[
+        F.count_if(F.col("status") == status[n]).alias(n) if n in status else F.count(F.lit(1)).alias(n)
+        for n in measures])
+    rows, cond = _with_attributes(m, counted, wanted), _slicer_condition(filters, skip)
+    if cond is not None:
+        rows = rows.where(cond)
+    return rows.groupBy(*[F.col(_src(*cols[a])).alias(_out(a)) for a in by]).agg(*[F.sum(n).alias(n) for n in measures])
 
 
 def _merge(frames: list[DataFrame], keys: list[str]) -> DataFrame:

@@ -1,31 +1,59 @@
-"""Whole-population ranks and quantiles of patient spend.
-
-A global `percent_rank()` window sends every row to one task. The exact rank
-here is built from aggregates instead:
-
-1. Spend per patient (one row each), then one row per distinct spend value
-   with its patient count, so a value shared by a third of all patients is
-   one row with a large count.
-2. Distinct values are grouped into buckets of 100 currency units. A bucket
-   holds at most 10,000 distinct cent values, however large the data, so the
-   window that ranks values inside a bucket has a fixed bound per task.
-3. Bucket totals (one row per bucket, bounded by the spend range, not by row
-   count) give each bucket's offset with a running sum.
-4. Patients join back to their value's rank on the spend value (null-safe);
-   AQE splits the partition of a hot value if there is one.
+"""Ranks over whole populations, and quantiles of patient spend.
+
+A global window sends every row to one task. Ranks here are built from aggregates instead:
+
+1. One row per distinct value with its number of rows, so a value shared by a
+   third of all rows is one row with a large count.
+2. The range of values is cut into a fixed number of buckets, which widen as
+   the range grows. Values are ordered inside each bucket by many tasks.
+3. Bucket totals, at most one row per bucket, give each bucket's offset with a
+   running sum.
+4. Rows join back to their value's position on the value (null-safe); AQE
+   splits the partition of a hot value if there is one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careops.functions.expressions import SUM_MONEY
 from careops.functions.sql import with_typed
 from careops.sources.tables import Clinic
 
-# Width of a rank bucket in currency units; 100 units hold 10,000 cent values.
-BUCKET_WIDTH = 100
+BUCKETS = 10_000
+
+
+def with_position(rows: DataFrame, value: str, within: str | None = None) -> DataFrame:
+    """Adds how many rows have a lower value, the same value, and any value.
+
+    Nulls are lowest. With `within`, rows are compared only with those that
+    share that column's value.
+    """
+    group = F.col(within) if within else F.lit(None).cast("string")
+    values = rows.groupBy(group.alias("_group"), F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("same"))
+    span = values.agg(F.min("_value").cast("double").alias("_lo"), F.max("_value").cast("double").alias("_hi"),
+                      F.lit(1).alias("_one"))
+    share = F.try_divide(F.col("_value").cast("double") - F.col("_lo"), F.col("_hi") - F.col("_lo"))
+    values = values.withColumn("_one", F.lit(1)).join(F.broadcast(span), "_one").select(
+        "_group", "_value", "same",
+        F.when(F.col("_value").isNull(), -1).otherwise(F.coalesce(F.floor(share * BUCKETS), F.lit(0))).alias("_bucket"))
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.sum("same").over(before("_group", "_bucket").orderBy(F.asc_nulls_first("_value")))
+    values = values.withColumn("_inside", F.coalesce(inside, F.lit(0)))
+    buckets = values.groupBy("_group", "_bucket").agg(F.sum("same").alias("_size")).select(
+        F.col("_group").alias("_of"), F.col("_bucket").alias("_at"),
+        F.coalesce(F.sum("_size").over(before("_group").orderBy("_bucket")), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(Window.partitionBy("_group")).alias("total"))
+    placed = values.join(buckets, F.col("_group").eqNullSafe(F.col("_of")) & (F.col("_bucket") == F.col("_at"))).select(
+        "_group", "_value", (F.col("_offset") + F.col("_inside")).alias("lower"), "same", "total")
+    return rows.join(placed, F.col(value).eqNullSafe(F.col("_value")) & group.eqNullSafe(F.col("_group"))).drop(
+        "_group", "_value")
+
+
+def rank_from_top() -> Column:
+    """Rank by descending value of rows given their position; ties share a rank and leave a gap."""
+    return (F.col("total") - F.col("lower") - F.col("same") + 1).cast("int")
 
 
 def patient_spend(m: Clinic) -> DataFrame:
@@ -41,42 +69,11 @@ def patient_spend_percentile(m: Clinic) -> DataFrame:
     spend_percentile = (r - 1) * 100 / (n - 1), r being 1 plus the number of
     patients with strictly lower spend; 0.0 when there is one patient.
     """
-    spend = patient_spend(m)
-    values = spend.groupBy("total_spend").agg(F.count(F.lit(1)).alias("c"))
-    values = values.withColumn(
-        "bucket",
-        F.coalesce(F.floor(F.col("total_spend") / BUCKET_WIDTH).cast("long"), F.lit(-1 << 62)),
-    )
-    in_bucket = Window.partitionBy("bucket").orderBy(F.asc_nulls_first("total_spend")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    values = values.withColumn(
-        "below_in_bucket", F.coalesce(F.sum("c").over(in_bucket), F.lit(0))
-    )
-    buckets = values.groupBy("bucket").agg(F.sum("c").alias("bc"))
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select(
-        "bucket",
-        F.coalesce(F.sum("bc").over(before), F.lit(0)).alias("offset"),
-        F.sum("bc").over(Window.partitionBy()).alias("n"),
-    )
-    ranked = values.join(buckets, "bucket").select(
-        "total_spend",
-        (F.col("offset") + F.col("below_in_bucket")).alias("below"),
-        "n",
-    )
-    pctile = F.when(F.col("n") <= 1, F.lit(0).cast("decimal(10,1)")).otherwise(
-        F.round(
-            F.try_divide(
-                (F.col("below") * 100).cast("decimal(20,0)"),
-                (F.col("n") - 1).cast("decimal(18,0)"),
-            ),
-            1,
-        ).cast("decimal(10,1)")
-    )
-    ranked = ranked.select(F.col("total_spend").alias("_value"), pctile.alias("spend_percentile"))
-    j = spend.join(ranked, F.col("total_spend").eqNullSafe(F.col("_value")), "inner")
-    return j.select("patient_id", "total_spend", "spend_percentile")
+    placed = with_position(patient_spend(m), "total_spend")
+    share = F.round(F.try_divide(
+        (F.col("lower") * 100).cast("decimal(20,0)"), (F.col("total") - 1).cast("decimal(18,0)")), 1)
+    return placed.select("patient_id", "total_spend", F.when(F.col("total") > 1, share).otherwise(0).cast(
+        "decimal(10,1)").alias("spend_percentile"))
 
 
 def approx_patient_spend_quantiles(
