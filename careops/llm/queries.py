@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careops.llm import (decontamination, edit_trial, language_model, mixing, pii, repeats, secrets, simhash,
-                         toxicity, url_filter)
+from careops.llm import (decontamination, language_model, mixing, pii, repeats, secrets, simhash, toxicity,
+                         url_filter)
 from careops.llm.spans import count_kind, listed
 
 #: Which pages to keep: host and start of path, longest match first.
@@ -92,8 +92,3 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the smallest id among its near-duplicates."""
     return simhash.near_duplicates(_table(spark, folder, "documents")).select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
-
-
-def fingerprints_under_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's fingerprint, and how it reacts to an edit of a quarter of the text."""
-    return edit_trial.try_edits(_table(spark, folder, "documents"))
