@@ -25,11 +25,24 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,}+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 # Kinds that need a checksum or context.
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])"
+IBAN_START = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=(?: ?[A-Z0-9]){11})"
 NATIONAL_ID = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 LOCAL_PHONE = r"(?<![0-9+-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])"
 BIRTH_DATE = r"(?<![0-9/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[/.][0-9]{1,2}[/.][0-9]{4})(?![0-9/-])"
 
+#: Length of a bank account number, without spaces: the countries that use it.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT BL",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+IBAN = "^(?:" + "|".join(
+    f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, codes in IBAN_COUNTRIES.items()) + ")(?![A-Za-z0-9])"
+_IBAN_CHARS = 2 * max(IBAN_COUNTRIES)  # with a space before each character, and the character after
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: kind: pattern, score of the bare form, words nearby that raise it.
 CONTEXT_KINDS = {
@@ -63,6 +76,17 @@ def passes_mod97(account: Column) -> Column:
     ).otherwise(rest * 100 + F.ascii(c) - 55) % 97) == 1
 
 
+def _accounts(text: Column, starts: Column) -> Column:
+    """Account numbers that begin at `starts`, each as long as its country's are.
+
+    Spaces and capitals may follow a number, so only its length tells where it ends.
+    """
+    whole = F.transform(starts, lambda m: F.struct(m["start"].alias("start"), F.regexp_extract(
+        F.substring(text, m["start"] + 1, F.lit(_IBAN_CHARS)), IBAN, 0).alias("value")))
+    return F.transform(F.filter(whole, lambda m: m["value"] != ""), lambda m: F.struct(
+        m["start"].alias("start"), (m["start"] + F.length(m["value"])).alias("end"), m["value"].alias("value")))
+
+
 def _confirmed(kind: str, matches: Column) -> Column:
     if kind == "ip":
         return F.filter(matches, lambda m: ~F.exists(
@@ -86,10 +110,11 @@ def with_personal_data(docs: DataFrame, text: str, out: str) -> DataFrame:
     """
     base = dict(zip(BASE_KINDS, (EMAIL, IP, CARD, PHONE)))
     first, more = [], []
-    for rank, (kind, pattern) in enumerate([*base.items(), ("iban", IBAN)]):
+    for rank, (kind, pattern) in enumerate([*base.items(), ("iban", IBAN_START)]):
         name = f"{out}_{kind}"
         docs = with_matches(docs, name, text, pattern)
-        spans = as_spans(_confirmed(kind, F.col(name)), rank, kind)
+        found = _accounts(F.col(text), F.col(name)) if kind == "iban" else F.col(name)
+        spans = as_spans(_confirmed(kind, found), rank, kind)
         (first if kind in base else more).append(spans)
     for rank, (kind, (pattern, score, words)) in enumerate(CONTEXT_KINDS.items(), len(base) + 1):
         name = f"{out}_{kind}"
