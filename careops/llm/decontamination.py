@@ -45,10 +45,11 @@ def fingerprints(tokens: Column, window: int) -> Column:
     """Hashes kept by winnowing: each run of `window` words holds at least one.
 
     Runs of `size` words (a power of two) are hashed by joining the hashes of
-    their halves, and sliding minima are doubled in the same way.
+    their halves, and sliding minima are doubled in the same way. No run is longer
+    than the window, since a shorter text has no words to fill it.
     """
     size = 1
-    while 4 * size <= window + 3:
+    while 2 * size <= window and 4 * size <= window + 3:
         size *= 2
     hashes = F.transform(tokens, lambda w: F.xxhash64(w))
     apart = 1
