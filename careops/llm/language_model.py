@@ -1,26 +1,28 @@
 """Log-probabilities of documents from a log-bilinear language model.
 
-The probability of a token is that of its class after the two classes before
-it, times the token's share of its class. Frequent tokens are classes of their own;
-the others are grouped by their endings. The class model is log-bilinear: the
-vectors of the two preceding classes are combined linearly, and their product
-with a class's vector, plus its bias, is its score.
-
-All training documents count. Their class triples are summed by Spark and are
-all that the model needs, so it is trained in numpy on a table of bounded size,
-with noise-contrastive estimation: telling real triples from ones whose last
-class is drawn at random. Batched matrix products then give every class's
-normalised log-probability after every context.
-
-Token counts are exact over the whole training set. Each count of a frequent
-token is known to every task; the others meet their documents in a join. Null
-text counts as empty and has one token, its end.
+Every token that occurs often enough to learn from is a unit with vectors of
+its own, so the model grows with the corpus; rarer tokens share units by their
+endings. The vectors of the two preceding units are added, and their product
+with a unit's vector, plus its bias, is its score. Units are dealt to classes,
+whose number grows with the vocabulary. A unit's probability is that of its
+class, normalised over all classes, times its own within the class. A rare
+token's is its unit's times the token's share of that unit.
+
+Vectors are fitted by noise-contrastive estimation: telling real units from
+ones drawn at random. All training documents count. In each round every task
+fits a copy of the vectors to its own documents, and Spark sums the changes.
+
+Token counts are exact over the whole training set. The count of each token
+that is a unit is known to every task; the others meet their documents in a
+join. Null text counts as empty and has one token, its end.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from math import isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +31,15 @@ from pyspark.sql import functions as F
 
 from careops.llm.durable import durable
 
-CLASSES = 112
-#: Tokens that are a class of their own; the remaining classes hold endings.
-OWN_CLASS = 64
+#: Tokens with this count in the training set have vectors of their own.
+OWN_COUNT = 100
+#: Least number of units that rarer tokens share.
+ENDINGS = 48
 VECTOR = 24
-NOISE = 10
-#: A token is frequent if it is at least this share of all tokens, so at most
-#: 100,000 tokens are.
-FREQUENT_SHARE = 1e-5
+#: Random classes told from the real ones of a step, and random units from each real one.
+CLASS_NOISE, UNIT_NOISE = 64, 4
+ROUNDS = 4
+_STEP = 8192
 #: Distinct tokens that a task counts before it hands its counts on.
 _HELD_TOKENS = 400_000
 END = b" "  # no word holds a space
@@ -49,9 +52,9 @@ def tokens(text: str | None) -> list[bytes]:
     return found
 
 
-def ending_class(token: bytes) -> int:
-    """Class of a token that has none of its own: by its last three bytes."""
-    return OWN_CLASS + int.from_bytes(token[-3:], "little") * 2654435761 % 2 ** 32 % (CLASSES - OWN_CLASS)
+def ending(token: bytes, endings: int) -> int:
+    """Which of the shared units a rare token belongs to: by its last three bytes."""
+    return int.from_bytes(token[-3:], "little") * 2654435761 % 2 ** 32 % endings
 
 
 def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -72,67 +75,220 @@ def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
         run, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-class _Classes(dict):
-    """Classes of tokens, remembered up to a bound."""
+class Units(NamedTuple):
+    """What the model tells apart, most frequent first."""
+
+    own: dict[bytes, int]  # tokens that are a unit
+    shared: np.ndarray  # units of the endings
+    counts: np.ndarray  # smoothed count of each unit
+    starts: np.ndarray  # first unit of each class, then the number of units
+
+
+class _Known(dict):
+    """Units of tokens, remembered up to a bound."""
+
+    def __init__(self, units: Units):
+        super().__init__(units.own)
+        self.shared, self.bound = units.shared.tolist(), len(units.own) + _HELD_TOKENS
 
     def __missing__(self, token: bytes) -> int:
-        value = ending_class(token)
-        if len(self) < _HELD_TOKENS:
+        value = self.shared[ending(token, len(self.shared))]
+        if len(self) < self.bound:
             self[token] = value
         return value
 
 
-def count_triples(docs: DataFrame, own: dict[bytes, int], text: str = "text") -> np.ndarray:
-    """How often each class follows each two classes; documents begin after two ends."""
-    shared, end = docs.sparkSession.sparkContext.broadcast(own), own[END]
+def find_units(counts: DataFrame) -> Units:
+    """Units and their classes, from a table of token counts."""
+    is_own = (F.col("n") >= OWN_COUNT) | (F.col("token") == F.lit(END))
+    rows = counts.where(is_own).toArrow()
+    own = dict(zip(rows["token"].to_pylist(), rows["n"].to_pylist()))
+    own.setdefault(END, 0)
+    endings = max(ENDINGS, isqrt(len(own)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total = _Classes(shared.value), np.zeros(CLASSES ** 3, np.int64)
+        total = np.zeros(endings)
+        for batch in batches:
+            at = np.array([ending(t, endings) for t in batch["token"].to_pylist()], np.int64)
+            total += np.bincount(at, batch["n"].to_numpy() + 0.5, endings)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(endings)), pa.array(total)], ["ending", "n"])
+
+    rest = counts.where(~is_own).mapInArrow(run, "ending long, n double").groupBy("ending").agg(
+        F.sum("n").alias("n")).toArrow()
+    rare = np.full(endings, 0.5)  # for tokens not seen in training
+    rare[rest["ending"].to_numpy()] += rest["n"].to_numpy()
+    tokens_ = sorted(own)
+    n = np.r_[[own[t] + 0.5 for t in tokens_], rare]
+    order = np.argsort(-n, kind="stable")
+    place = np.empty(len(n), np.int64)
+    place[order] = np.arange(len(n))
+    n = n[order]
+    # Classes of equal sums of roots: small ones for frequent units, which are looked up most.
+    roots = np.cumsum(np.sqrt(n))
+    classes = ((roots - np.sqrt(n) / 2) / roots[-1] * (isqrt(len(n)) + 1)).astype(np.int64)
+    starts = np.flatnonzero(np.r_[True, classes[1:] != classes[:-1], True])
+    return Units(dict(zip(tokens_, place.tolist())), place[len(tokens_):], n, starts)
+
+
+def encode(docs: DataFrame, shared, text: str = "text") -> DataFrame:
+    """Table (part, units): the documents' units in rows of some thousands, -1 twice before each document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, held, part = _Known(shared.value), [], 0
+        emit = lambda: pa.RecordBatch.from_arrays(
+            [pa.array([part], pa.int32()), pa.array([np.array(held, np.int32).tobytes()], pa.binary())],
+            ["part", "units"])
         for batch in batches:
             for t in batch["text"]:
-                c = np.array([end, end, *map(known.__getitem__, tokens(t.as_py()))], np.int64)
-                np.add.at(total, (c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:], 1)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["triple", "n"])
+                held += [-1, -1, *map(known.__getitem__, tokens(t.as_py()))]
+                if len(held) > 8 * _STEP:
+                    yield emit()
+                    held, part = [], part + 1
+        if held:
+            yield emit()
+
+    return docs.select(F.col(text).cast("string").alias("text")).mapInArrow(run, "part int, units binary")
 
-    rows = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(
-        run, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(CLASSES ** 3)
-    table[rows["triple"].to_numpy()] = rows["n"].to_numpy()
-    return table.reshape(CLASSES, CLASSES, CLASSES)
 
+class Model:
+    """Vectors in one table: of units two back, one back and next, then of classes.
 
-def train(triples: np.ndarray, vector: int = VECTOR, noise: int = NOISE, rounds: int = 250,
-          rate: float = 0.05, seed: int = 7) -> np.ndarray:
-    """Log10-probability of each class after each two classes, by a log-bilinear model.
+    The last column but one is the bias; the last sums squared slopes, which
+    shorten later steps.
+    """
 
-    Every real triple is told from `noise` ones that keep the context and draw
-    the last class by its frequency. The expectation over those draws is exact.
+    def __init__(self, units: Units, table: np.ndarray | None = None):
+        self.n, self.starts = len(units.counts), units.starts
+        self.class_of = np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+        self.upto = np.r_[0, np.cumsum(units.counts)]
+        in_class = np.diff(self.upto[self.starts])
+        self.class_share = np.log(in_class / in_class.sum()).astype(np.float32)
+        self.share = np.log(units.counts / in_class[self.class_of]).astype(np.float32)
+        if table is None:
+            table = np.random.default_rng(7).normal(
+                0, 0.1, (3 * self.n + len(in_class), VECTOR + 2)).astype(np.float32)
+            table[:, -2:] = 0, 1e-6
+            table[self.n:2 * self.n, -2] = 1
+            table[2 * self.n:, -2] = np.r_[self.share, self.class_share]
+        self.table = table
+
+    def ahead(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """What the two preceding units expect; it ends in 1, for the bias."""
+        return self.table[far, :-1] + self.table[self.n + near, :-1]
+
+    def learn(self, far: np.ndarray, near: np.ndarray, unit: np.ndarray, draws: np.random.Generator,
+              rate: float = 0.1) -> None:
+        """One step of noise-contrastive estimation, for classes and for units within theirs."""
+        ahead, of = self.ahead(far, near), self.class_of[unit]
+        size, width = ahead.shape
+        low, high = self.upto[self.starts[of]], self.upto[self.starts[of + 1]]
+        drawn = np.searchsorted(self.upto, low + draws.random((UNIT_NOISE, size)) * (high - low), "right") - 1
+        drawn = np.clip(drawn, self.starts[of], self.starts[of + 1] - 1)
+        some = self.class_of[np.clip(np.searchsorted(
+            self.upto, draws.random(CLASS_NOISE) * self.upto[-1], "right") - 1, 0, self.n - 1)]
+        chance = lambda score: 1 / (1 + np.exp(-score))
+        rows, slopes, back = [], [], np.zeros_like(ahead)
+        for base, at, share, noise, real in (
+                (3 * self.n, of, self.class_share, CLASS_NOISE, 1), (2 * self.n, unit, self.share, UNIT_NOISE, 1),
+                *((2 * self.n, d, self.share, UNIT_NOISE, 0) for d in drawn)):
+            vectors = self.table[base + at, :-1]
+            error = real - chance(np.einsum("ij,ij->i", ahead, vectors) - share[at] - np.float32(np.log(noise)))
+            back += error[:, None] * vectors
+            rows.append(base + at)
+            slopes.append(error[:, None] * ahead)
+        vectors = self.table[3 * self.n + some, :-1]
+        error = -chance(ahead @ vectors.T - self.class_share[some] - np.float32(np.log(CLASS_NOISE)))
+        back += error @ vectors
+        back[:, -1] = 0
+        rows = np.concatenate([*rows, 3 * self.n + some, far, self.n + near])
+        slopes = np.concatenate([*slopes, error.T @ ahead, back, back])
+        order = np.argsort(rows, kind="stable")
+        rows = rows[order]
+        first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+        slopes, rows = np.add.reduceat(slopes[order], first), rows[first]
+        self.table[rows, -1] += (slopes ** 2).sum(1) / width
+        self.table[rows, :-1] += rate * slopes / np.sqrt(self.table[rows, -1:])
+
+    def log_probability(self, far: np.ndarray, near: np.ndarray, unit: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each unit's probability after the two before it."""
+        def normalised(ahead: np.ndarray, vectors: np.ndarray, at: np.ndarray) -> np.ndarray:
+            scores = ahead @ vectors.T
+            scores -= scores.max(1, keepdims=True)
+            own = scores[np.arange(len(at)), at]
+            return own - np.log(np.exp(scores, out=scores).sum(1))
+
+        out, of = np.empty(len(unit), np.float32), self.class_of[unit]
+        classes = np.ascontiguousarray(self.table[3 * self.n:, :-1])
+        for at in range(0, len(unit), 1024):
+            part = slice(at, at + 1024)
+            out[part] = normalised(self.ahead(far[part], near[part]), classes, of[part])
+        order = np.argsort(of, kind="stable")
+        edges = np.flatnonzero(np.r_[True, np.diff(of[order]) > 0, True]) if len(of) else []
+        for a, b in zip(edges, edges[1:]):
+            c = of[order[a]]
+            first, last = self.starts[c], self.starts[c + 1]
+            if last - first > 1:
+                vectors = self.table[2 * self.n + first:2 * self.n + last, :-1]
+                step = max(1, (1 << 20) // (last - first))
+                for i in range(a, b, step):
+                    some = order[i:min(i + step, b)]
+                    out[some] += normalised(self.ahead(far[some], near[some]), vectors, unit[some] - first)
+        return out
+
+
+_BLOCK = 4096
+
+
+def train(encoded: DataFrame, units: Units, shared) -> np.ndarray:
+    """The model's table, fitted to all encoded documents.
+
+    A large corpus is gone through once, a part in each round; a small one
+    several times. A row changes by the mean over the tasks that met it.
     """
-    size = len(triples)
-    context = triples.sum(2).reshape(-1, 1)
-    share = (triples.sum((0, 1)) + 0.5) / (triples.sum() + 0.5 * size)
-    draws = np.random.default_rng(seed)
-    parts = [draws.normal(0, 0.1, (size, vector)) for _ in range(3)] + [np.log(share)]
-    mean, square = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
-    real = triples.reshape(-1, size) / max(triples.sum(), 1)
-    fake = noise * context / max(triples.sum(), 1) * share
-    for step in range(1, rounds + 1):
-        far, near, target, bias = parts
-        ahead = (far[:, None] + near[None]).reshape(-1, vector)
-        likely = 1 / (1 + np.exp(-(ahead @ target.T + bias - np.log(noise * share))))
-        error = real * (1 - likely) - fake * likely
-        pull = (error @ target).reshape(size, size, vector)
-        slopes = [pull.sum(1), pull.sum(0), error.T @ ahead, error.sum(0)]
-        for i, slope in enumerate(slopes):  # Adam
-            mean[i] = 0.9 * mean[i] + 0.1 * slope
-            square[i] = 0.99 * square[i] + 0.01 * slope ** 2
-            parts[i] = parts[i] + rate * (mean[i] / (1 - 0.9 ** step)) / (
-                np.sqrt(square[i] / (1 - 0.99 ** step)) + 1e-9)
-    far, near, target, bias = parts
-    scores = (far[:, None] + near[None]) @ target.T + bias
-    scores -= scores.max(2, keepdims=True)
-    return ((scores - np.log(np.exp(scores).sum(2, keepdims=True))) / np.log(10)).astype(np.float32)
+    context, end = encoded.sparkSession.sparkContext, units.own[END]
+    parts = min(ROUNDS, (encoded.agg(F.max("part")).first()[0] or 0) + 1)
+    table = Model(units).table
+    width = table.shape[1]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, draws = Model(shared.value, sent.value.copy()), np.random.default_rng(7)
+        task = -1
+        for batch in batches:
+            for row in batch["units"]:
+                c = np.frombuffer(row.as_py(), np.int32).astype(np.int64)
+                task = max(task, int(c[:64].sum()))
+                at = np.flatnonzero(c >= 0)
+                c = np.where(c < 0, end, c)
+                for some in np.array_split(draws.permutation(at), -(-len(at) // _STEP)):
+                    model.learn(c[some - 2], c[some - 1], c[some], draws)
+        met = np.flatnonzero(model.table[:, -1] != sent.value[:, -1])
+        for rows in np.split(met, np.flatnonzero(np.diff(met // _BLOCK)) + 1):
+            if len(rows):
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([rows[0] // _BLOCK]), pa.array([task]), pa.array([rows.tobytes()], pa.binary()),
+                    pa.array([(model.table[rows] - sent.value[rows]).tobytes()], pa.binary())],
+                    ["block", "task", "rows", "change"])
+
+    def mean(changes: pa.Table) -> pa.Table:
+        total, times = np.zeros((_BLOCK, width), np.float32), np.zeros((_BLOCK, 1), np.float32)
+        for row in changes.sort_by("task").to_pylist():
+            at = np.frombuffer(row["rows"], np.int64) % _BLOCK
+            total[at] += np.frombuffer(row["change"], np.float32).reshape(-1, width)
+            times[at] += 1
+        return pa.table({"block": changes["block"][:1], "change": pa.array(
+            [(total / np.maximum(times, 1)).tobytes()], pa.binary())})
+
+    for step in range(ROUNDS):
+        sent = context.broadcast(table)
+        changes = encoded.where(F.col("part") % parts == step % parts).coalesce(
+            context.defaultParallelism).mapInArrow(
+            run, "block long, task long, rows binary, change binary").groupBy("block").applyInArrow(
+            mean, "block long, change binary").toArrow()
+        table = table.copy()
+        for block, change in zip(changes["block"].to_pylist(), changes["change"]):
+            rows = table[block * _BLOCK:(block + 1) * _BLOCK]
+            rows += np.frombuffer(change.as_py(), np.float32).reshape(-1, width)[:len(rows)]
+        sent.unpersist()
+    return table
 
 
 def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -146,67 +302,58 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     learned = docs.where(training)
     counts = durable(count_tokens(learned, text))
     all_tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("n") >= FREQUENT_SHARE * all_tokens).toArrow()
-    order = sorted(zip(frequent["n"].to_pylist(), frequent["token"].to_pylist()), reverse=True)
-    own = {END: 0}
-    for _, token in order:
-        if len(own) == OWN_CLASS:
-            break
-        own.setdefault(token, len(own))
-    triples = count_triples(learned, own, text)
-    after = train(triples)
-    return _score(docs, counts, {t: n for n, t in order}, own, after, triples, all_tokens, kinds, key, text)
-
-
-def _class_totals(counts: DataFrame, own: dict[bytes, int], triples: np.ndarray) -> np.ndarray:
-    """Log10 of each class's smoothed count: its tokens, half for each kind, half for new ones."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = np.zeros(CLASSES, np.int64)
-        for batch in batches:
-            kinds += np.bincount([own[t] if t in own else ending_class(t)
-                                  for t in batch["token"].to_pylist()], minlength=CLASSES)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(kinds)], ["class", "kinds"])
-
-    rows = counts.select("token").mapInArrow(run, "class long, kinds long").groupBy("class").agg(
-        F.sum("kinds").alias("kinds")).toArrow()
-    kinds = np.zeros(CLASSES)
-    kinds[rows["class"].to_numpy()] = rows["kinds"].to_numpy()
-    return np.log10(triples.sum((0, 1)) + 0.5 * (kinds + 1))
-
-
-def _score(docs: DataFrame, counts: DataFrame, frequent: dict[bytes, int], own: dict[bytes, int],
-           after: np.ndarray, triples: np.ndarray, all_tokens: int, kinds: int, key: str, text: str) -> DataFrame:
-    totals = _class_totals(counts, own, triples)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, own, after - totals.astype(np.float32)))
-    end, log_size = own[END], float(np.log10(all_tokens + 0.5 * (kinds + 1)))
+    units = find_units(counts)
+    shared = docs.sparkSession.sparkContext.broadcast(units)
+    table = train(durable(encode(learned, shared, text)), units, shared)
+    return _score(docs, counts, units, shared, table, all_tokens, kinds, key, text)
+
+
+def _score(docs: DataFrame, counts: DataFrame, units: Units, shared, table: np.ndarray,
+           all_tokens: int, kinds: int, key: str, text: str) -> DataFrame:
+    fitted = docs.sparkSession.sparkContext.broadcast(table)
+    end, log_size = units.own[END], float(np.log10(all_tokens + 0.5 * (kinds + 1)))
     kind = docs.schema[key].dataType.simpleString()
     columns = ["key", "token", "times", "n_tokens", "n_known", "logs", "context"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, own, table = shared.value
-        known, table = _Classes(own), table.reshape(-1)
-        logs = {t: float(np.log10(n + 0.5)) for t, n in frequent.items()}
+        units = shared.value
+        known, model, own = _Known(units), Model(units, fitted.value), units.own
+        logs = np.log10(units.counts)
+
+        def contexts(held: list[int]) -> np.ndarray:
+            """Each document's sum of log10-probabilities of units, less those of their counts."""
+            c = np.array(held, np.int64)
+            at = np.flatnonzero(c >= 0)
+            first = np.flatnonzero(c[at - 1] < 0)
+            c = np.where(c < 0, end, c)
+            value = model.log_probability(c[at - 2], c[at - 1], c[at]) / np.log(10) - logs[c[at]]
+            return np.add.reduceat(value, first)
+
         for batch in batches:
             keys = batch["key"].to_pylist()
-            rare_of, rare, times, own_rows = [], [], [], []
+            rare_of, rare, times, own_rows, held, context = [], [], [], [], [], []
             for i, t in enumerate(batch["text"]):
                 found = tokens(t.as_py())
-                c = np.array([end, end, *map(known.__getitem__, found)], np.int64)
-                context = table[(c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:]].sum(dtype=np.float64)
+                held += [-1, -1, *map(known.__getitem__, found)]
+                if len(held) > 32 * _STEP:
+                    context.extend(contexts(held).tolist())
+                    held = []
                 total, seen = 0.0, 0
                 for token, n in Counter(found).items():
-                    if token in logs:
-                        total += n * logs[token]
+                    if token in own and (all_tokens or token != END):
+                        total += n * logs[own[token]]
                         seen += n
                     else:
                         rare_of.append(i)
                         rare.append(token)
                         times.append(n)
-                own_rows.append((len(found), seen, total, float(context)))
+                own_rows.append((len(found), seen, total))
+            if held:
+                context.extend(contexts(held).tolist())
             # A document's own row has a token that no text can hold.
             n, m = len(rare), len(keys)
             pad = lambda values, type_: pa.concat_arrays([pa.nulls(n, type_), pa.array(values, type_)])
-            sums = list(zip(*own_rows)) or [()] * 4
+            sums = [*zip(*own_rows), context] if m else [()] * 4
             yield pa.RecordBatch.from_arrays([
                 batch["key"].take(pa.array(rare_of + list(range(m)), pa.int64())),
                 pa.array(rare + [b" %d" % i for i in range(m)], pa.binary()),
