@@ -2,8 +2,8 @@
 
 Assignments to names such as `password`, access key ids and long lower-case
 hex strings are reported by their form. Other long tokens are put to a battery
-of randomness tests. The encoding (hex, base 32 or base 64) is inferred from
-the characters used. Under that encoding a generated key draws each character
+of randomness tests. The encoding (hex with or without dashes, base 32, 36, 62
+or 64) is inferred from the kinds of characters used. Under that encoding a generated key draws each character
 uniformly and independently, so three tests look for structure instead: the
 chi-squared test of character classes, the runs test of the upper and lower
 half of the alphabet, and the serial correlation of neighbours.
@@ -36,19 +36,23 @@ ACCESS = r"AKIA[A-Z0-9]{12,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
 BASE_KINDS = ("assign", "access", "hex")
 
-MIN_TOKEN = 24
+MIN_TOKEN = 16
 TOKEN = rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{MIN_TOKEN},}}+={{0,2}}+"
 #: Highest share of truly random tokens among those cleared as structured.
 FALSE_DISCOVERY_RATE = 0.01
 
-# Per encoding: which tokens have it, the alphabet in order, and character
+_LETTERS = ("[etaoinsrhl]", "[bcdfgjkmpquvwxyz]")
+# Per encoding, the first that fits holds: which tokens have it, the alphabet in order, and character
 # classes for the chi-squared test. Frequent letters of natural text stand apart.
 ENCODINGS = {
     "hex": ("^(?:[0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef", ("[0-3]", "[4-7]", "[89ab]", "[cdef]")),
-    "base32": ("^[A-Z2-7]+=*$", "abcdefghijklmnopqrstuvwxyz234567",
-               ("[etaoinsrhl]", "[bcdfgjkmpquvwxyz]", "[2-7]")),
+    "dashed_hex": ("^(?:[0-9a-f-]+|[0-9A-F-]+)$", "0123456789abcdef", ("[0-3]", "[4-7]", "[89ab]", "[cdef]")),
+    "base32": ("^[A-Z2-7]+=*$", "abcdefghijklmnopqrstuvwxyz234567", (*_LETTERS, "[2-7]")),
+    "base36": ("^(?:[a-z0-9]+|[A-Z0-9]+)$", "abcdefghijklmnopqrstuvwxyz0123456789", (*_LETTERS, "[0-9]")),
+    "base62": ("^[A-Za-z0-9]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
+               ("[A-Z]", *_LETTERS, "[0-9]")),
     "base64": ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
-               ("[A-Z]", "[etaoinsrhl]", "[bcdfgjkmpquvwxyz]", "[0-9]", "[+/]")),
+               ("[A-Z]", *_LETTERS, "[0-9]", "[+/]")),
 }
 
 
@@ -102,18 +106,19 @@ def randomness_p(value: Column) -> Column:
     The smallest p-value of the three tests, corrected for there being three.
     """
     bare = F.translate(F.regexp_replace(value, "=+$", ""), "-_", "+/")
-    tests = {}
-    for name, (_, alphabet, classes) in ENCODINGS.items():
-        token = bare if name == "base64" else F.lower(bare)
-        tests[name] = F.least(F.lit(1.0), 3 * F.least(
-            _chi_squared_p(token, alphabet, classes), _runs_p(token, alphabet),
-            _serial_p(token, alphabet)))
-    return F.when(value.rlike(ENCODINGS["hex"][0]), tests["hex"]).when(
-        value.rlike(ENCODINGS["base32"][0]), tests["base32"]).otherwise(tests["base64"])
+    found = F
+    for name, (form, alphabet, classes) in ENCODINGS.items():
+        token = bare if name in ("base62", "base64") else F.lower(F.translate(bare, "+", ""))
+        p = F.least(F.lit(1.0), 3 * F.least(
+            _chi_squared_p(token, alphabet, classes), _runs_p(token, alphabet), _serial_p(token, alphabet)))
+        found = found.when(value.rlike(form), p) if form else found.otherwise(p)
+    # Dashes alone leave nothing to test.
+    return F.when(value.rlike("[A-Za-z0-9]{2}"), found).otherwise(0.0)
 
 
 def _length_class(length: Column) -> Column:
-    return F.least(F.floor(F.log2(length / MIN_TOKEN)), F.lit(6)).cast("int")
+    """Half octaves, since short tokens are much harder to prove structured."""
+    return F.least(F.floor(2 * F.log2(length / MIN_TOKEN)), F.lit(13)).cast("int")
 
 
 def structure_thresholds(tokens: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
@@ -156,7 +161,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     length_class = lambda t: _length_class(t["end"] - t["start"])
     thresholds = structure_thresholds(found.select(F.explode("tokens").alias("t")).select(
         length_class(F.col("t")).alias("length_class"), F.col("t.score").alias("p")))
-    # One row with an entry for each of at most seven length classes.
+    # One row with an entry for each of at most fourteen length classes.
     cut = thresholds.agg(F.map_from_entries(F.collect_list(
         F.struct("length_class", "threshold"))).alias("cut"))
     return found.crossJoin(F.broadcast(cut)).select(F.col("key").alias(key), F.array_sort(F.concat(
