@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of tables.
 
 Every function takes the session and a folder that holds `documents` and,
-where needed, `benchmark`, `labels` or `pages`, and covers the whole table.
+where needed, `benchmark`, `labels`, `pages` or `embeddings`, and covers the whole table.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careops.llm import (decontamination, language_model, mixing, pii, repeats, secrets, simhash, toxicity,
-                         url_filter)
+from careops.llm import (decontamination, language_model, mixing, phrases, pii, repeats, secrets, simhash,
+                         toxicity, url_filter, whitening)
 from careops.llm.spans import count_kind, listed
 
 #: Which pages to keep: host and start of path, longest match first.
@@ -92,3 +92,16 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the smallest id among its near-duplicates."""
     return simhash.near_duplicates(_table(spark, folder, "documents")).select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in its four strongest components, one row for each."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"))
+    return found.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", F.expr("try_cast(deviation AS long)").alias("deviation"),
+        F.col("value").alias("whitened"), F.col("explained")[F.col("at")].alias("explained"), "identity_error")

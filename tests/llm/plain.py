@@ -102,3 +102,36 @@ def groups(prints: dict[int, int], bits: int = 4) -> dict[int, int]:
                 low, high = sorted((find(a), find(b)))
                 root[high] = low
     return {k: find(k) for k in keys}
+
+
+def phrases(docs: list[tuple[str | None, str | None]], longest: int, top: int) -> list[tuple]:
+    """Strongest phrases of each language, with at least ten occurrences and no longer phrase behind half of them."""
+    counts, sizes, out = defaultdict(lambda: defaultdict(int)), defaultdict(int), []
+    for lang, text in docs:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(A_TO_Z)):
+            w = re.findall(r"[^\x20\x09]+", piece)
+            sizes[lang or "und"] += len(w)
+            for n in range(1, longest + 1):
+                for i in range(len(w) - n + 1):
+                    counts[lang or "und"][tuple(w[i:i + n])] += 1
+    for lang, f in counts.items():
+        found = {p: a for p, a in f.items() if len(p) > 1 and a >= 10}
+        inside = {p[i:j] for p, a in found.items() for i in range(len(p)) for j in range(i + 1, len(p) + 1)
+                  if j - i < len(p) and 100 * a >= 50 * f[p[i:j]]}
+        rows = []
+        for p, a in found.items():
+            if p not in inside:
+                score, _, l, r = min((10 ** 6 * a * a // (f[p[:k]] * f[p[k:]]), k, f[p[:k]], f[p[k:]])
+                                     for k in range(1, len(p)))
+                rows.append((-score, -a, " ".join(p).encode(), l, r))
+        out += [(lang, rank, p.decode(), -a, l, r, sizes[lang], -score)
+                for rank, (score, a, p, l, r) in enumerate(sorted(rows)[:top], 1)]
+    return out
+
+
+def determinant(matrix: list[list[int]]) -> int:
+    """Exact determinant by expansion along the first row."""
+    if not matrix:
+        return 1
+    return sum((-1) ** i * v * determinant([row[:i] + row[i + 1:] for row in matrix[1:]])
+               for i, v in enumerate(matrix[0]))
