@@ -12,7 +12,8 @@ appointments on the visit date. A measure is an aggregate over one fact table
 * Slicers (payment_method, hospital_branch, status, insurance_provider) keep
   the facts related to an allowed value: OR within a slicer, AND across them.
   They flow from the one side to the many side and both ways across the
-  one-to-one links, so a payment-method slicer narrows appointments too.
+  one-to-one links, so a payment-method slicer narrows appointments too. A
+  visit without a bill has a blank payment method.
 * A measure with its own condition (collected = payment_status Paid; no-show
   count = status No-show) replaces any slicer or grouping on that column, so
   with the status slicer on Completed the no-show count still counts
@@ -54,6 +55,7 @@ BILL_MEASURES = (
 APPOINTMENT_MEASURES = (
     "total_appointments",
     "no_show_count",
+    "completed_count",
     "no_show_rate",
     "completion_rate",
 )
@@ -227,6 +229,18 @@ def _bill_values(
     return grouped.groupBy(*out_by).agg(*[F.sum(n).alias(n) for n in measures])
 
 
+def visits_by_method(m: Clinic, methods: Sequence) -> DataFrame:
+    """Treated visits, and whether one of their bills has a chosen payment method -> appointment_id, paid.
+
+    A treatment without a bill has a blank method. So has a visit without a
+    treatment, which isn't listed.
+    """
+    chosen = F.coalesce(is_chosen("payment_method", methods), F.lit(False))
+    bills = m.raw_billing.groupBy("treatment_id").agg(F.max(chosen).alias("paid"))
+    return m.raw_treatments.select("treatment_id", "appointment_id").join(bills, "treatment_id", "left").groupBy(
+        "appointment_id").agg(F.max(F.coalesce("paid", F.lit(None in methods))).alias("paid"))
+
+
 def _appointment_values(
     m: Clinic, measures: Sequence[str], by: Sequence[str], filters: dict[str, list], skip: set[str]
 ) -> DataFrame:
@@ -238,9 +252,11 @@ def _appointment_values(
             raise ValueError(f"appointment measures cannot be grouped by {a!r}")
     visits = m.appointments
     if "payment_method" in filters and "payment_method" not in skip:
-        paid_by = m.billing.where(is_chosen("payment_method", filters["payment_method"])).select("treatment_id")
-        treated = m.raw_treatments.select("treatment_id", "appointment_id").join(paid_by, "treatment_id", "left_semi")
-        visits = visits.join(treated.select("appointment_id"), "appointment_id", "left_semi")
+        treated = visits_by_method(m, filters["payment_method"])
+        if None in filters["payment_method"]:
+            visits = visits.join(treated.where(~F.col("paid")), "appointment_id", "left_anti")
+        else:
+            visits = visits.join(treated.where("paid"), "appointment_id", "left_semi")
     # Visits are counted per doctor, patient or day before meeting their
     # attributes, so a doctor with very many visits is one row in the join.
     wanted = set(cols.values()) | _slicer_attrs(filters, skip)
@@ -333,7 +349,7 @@ def evaluate_measures(
             merged = merged.withColumn("_one", F.lit(1)).join(F.broadcast(one), "_one", "left").drop("_one")
     exprs: list[Column] = [F.col(c) for c in out_by]
     for n in measures:
-        if n in ("total_appointments", "no_show_count"):
+        if n in ("total_appointments", "no_show_count", "completed_count"):
             exprs.append(F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n))
         elif n == "no_show_rate":
             exprs.append(ratio(F.coalesce(F.col("no_show_count"), F.lit(0)), F.col("total_appointments")).alias(n))
@@ -422,6 +438,21 @@ def revenue_trend(m: Clinic, by: str = "specialization", filters: Mapping[str, S
     return revenue.withColumn("mom_pct", ratio(F.col("revenue") - prev, prev))
 
 
+def attendance_under_slicers(
+    m: Clinic, by: str = "hospital_branch", filters: Mapping[str, Sequence] | None = None
+) -> DataFrame:
+    """Visits and their outcomes per value of a doctor or patient attribute, under the slicers.
+
+    No-shows and completed visits are counted whatever the status slicer allows.
+    """
+    if resolve(by)[0] not in ("doctors", "patients"):
+        raise ValueError(f"{by!r} is no attribute of doctors or patients")
+    counts = ["total_appointments", "no_show_count", "completed_count"]
+    found = evaluate_measures(m, [*counts, "no_show_rate", "completion_rate"], [by], filters)
+    return found.where(F.greatest(*counts) > 0).withColumnRenamed(_out(by), "group_value").withColumn(
+        "group_value", F.col("group_value").cast("string"))
+
+
 def revenue_measures_by_branch(m: Clinic) -> DataFrame:
     """Per hospital branch reached by bills: the five revenue measures."""
     return evaluate_measures(m, list(BILL_MEASURES), by=["hospital_branch"])
@@ -495,3 +526,14 @@ REVENUE_TREND_UNDER_SLICERS_SQL = with_typed(_CALENDAR_CTE + f"""
 SELECT group_value, month_sort, month_year, revenue, {_ratio_sql('revenue - lag(revenue) OVER w', 'lag(revenue) OVER w')} AS mom_pct
 FROM mr WINDOW w AS (PARTITION BY group_value ORDER BY month_sort)
 """)
+
+ATTENDANCE_UNDER_SLICERS_SQL = f"""
+WITH v AS (SELECT DISTINCT a.appointment_id, a.status, d.hospital_branch
+           FROM appointments a LEFT JOIN doctors d ON a.doctor_id = d.doctor_id
+           LEFT JOIN treatments t ON a.appointment_id = t.appointment_id
+           LEFT JOIN billing b ON t.treatment_id = b.treatment_id WHERE b.payment_method IS NULL)
+SELECT hospital_branch AS group_value, count(*) AS total_appointments, count_if(status = 'No-show') AS no_show_count,
+       count_if(status = 'Completed') AS completed_count, {_ratio_sql("count_if(status = 'No-show')", 'count(*)')} AS no_show_rate,
+       {_ratio_sql("count_if(status = 'Completed')", 'count(*)')} AS completion_rate
+FROM v GROUP BY 1
+"""

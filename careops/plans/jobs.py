@@ -304,6 +304,11 @@ def patient_mix_under_slicers(spark: SparkSession, folder: str) -> DataFrame:
         _m(spark, folder), {"hospital_branch": ["Central Hospital"], "status": ["No-show"]})
 
 
+def attendance_under_slicers(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per branch for which no payment method is known, unbilled ones included."""
+    return measures.attendance_under_slicers(_m(spark, folder), filters={"payment_method": [None]})
+
+
 def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The stored dashboard, refreshed for two branches."""
     return pipelines.refresh_dashboard(

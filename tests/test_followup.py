@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from careops.operators import collection, dashboard, measures, staffing
+from careops.sources.tables import Clinic
 from tests.fixtures import APPOINTMENTS, BILLING, TREATMENTS, tiny_clinic
 
 
@@ -92,3 +93,28 @@ def test_measures_share_their_passes(spark, data_root):
 
     plan = jobs.attendance_measures_by_month(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan()
     assert plan.collectLeaves().size() <= 2
+
+
+@pytest.mark.parametrize("slicer, table", measures.SLICERS.items())
+def test_all_values_and_the_blank_equal_no_slicer(spark, data_root, slicer, table):
+    # P3's visit has no treatment, T4 no bill, T5 names no visit, and A6 neither patient nor doctor.
+    tiny = tiny_clinic(
+        spark, appointments=[*APPOINTMENTS, ("A6", "P8", None, "2023-04-21", "9:00:00", None, None)],
+        treatments=[*TREATMENTS, ("T5", "A9", "ECG", None, "1.00", None)],
+        billing=[*BILLING[:3], ("B6", "P1", "T5", "2023-02-05", "7.00", None, "Paid")])
+    for m in (tiny, Clinic.read(spark, f"{data_root}/sf0.001")):
+        values = [r[0] for r in m.raw(table).select(slicer).distinct().collect()]
+        chosen = {slicer: [*values, None]}
+        counted = ["total_revenue", "total_appointments", "no_show_count"]
+        assert _rows(measures.evaluate_measures(m, counted, filters=chosen)) == _rows(measures.evaluate_measures(m, counted))
+        assert _rows(measures.attendance_under_slicers(m, "specialization", chosen)) == _rows(
+            measures.attendance_under_slicers(m, "specialization"))
+
+
+def test_blank_method_keeps_unbilled_visits(spark):
+    m = tiny_clinic(spark, billing=BILLING[:3])
+    # A4's treatment has no bill and A5 no treatment; both visits belong to other doctors.
+    assert _rows(measures.attendance_under_slicers(m, "doctor_id", {"payment_method": [None]})) == {
+        ("D2", 1, 0, 0, 0.0, 0.0), ("D3", 1, 0, 0, 0.0, 0.0)}
+    assert _rows(measures.attendance_under_slicers(m, "doctor_id", {"status": ["Completed"]})) == {
+        ("D1", 1, 1, 1, 100.0, 100.0), ("D2", 0, 1, 0, 0.0, 0.0)}
