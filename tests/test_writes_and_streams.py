@@ -81,8 +81,7 @@ def test_gate_rejects_null_keys_and_children_of_rejected_parents(spark):
     path = tempfile.mkdtemp(prefix="careops-gate-")
     changed = (PATIENTS[0][0], "Other", *PATIENTS[0][2:])
     m = tiny_clinic(spark, patients=[*PATIENTS, changed, PATIENTS[3], (None, *PATIENTS[3][1:])])
-    for t in TABLES:
-        m.raw(t).write.parquet(f"{path}/{t}.parquet")
+    _write(m, path)
     got = {r["table_name"]: tuple(r)[1:] for r in warehouse.load_warehouse(spark, path, "gate_test").collect()}
     # Both P1 rows differ, so they go, and with them P1's visits, treatments and bills.
     assert got == {"patients": (7, 3, 4), "doctors": (3, 3, 0), "appointments": (5, 2, 3), "treatments": (4, 1, 3),
@@ -98,6 +97,44 @@ def test_reconciliation_follows_bills_to_the_view(spark, folder):
         assert got["2023-02"][:3] == (2, 2, 2) and len(got) == 3
 
 
+def _write(m, path):
+    for t in TABLES:
+        m.raw(t).write.parquet(f"{path}/{t}.parquet")
+    return path
+
+
+def test_reload_reports_changes_and_switches_all_tables_at_once(spark, folder, monkeypatch):
+    changed = (BILLING[1][0], *BILLING[1][1:6], "Paid")
+    newer = _write(tiny_clinic(spark, billing=[BILLING[0], changed, *BILLING[3:], ("B7", "P1", "T1", None, None, None, None)]),
+                   tempfile.mkdtemp(prefix="careops-newer-"))
+    warehouse.load_warehouse(spark, folder, "reloaded")
+    before = warehouse.stored_tables(spark, "reloaded")
+    old_rows = {t: _rows(df) for t, df in before.items()}
+    seen = []
+
+    # Whatever is asked for while the new tables are registered still shows the old load.
+    sql = spark.sql
+    shown = lambda: {t: _rows(spark.table(f"reloaded.{t}")) for t in ("billing", "master_view")}
+    monkeypatch.setattr(spark, "sql", lambda query: (seen.append(shown()), sql(query))[1])
+    got = {tuple(r) for r in warehouse.reload_warehouse(spark, newer, "reloaded").collect()}
+    monkeypatch.undo()
+    assert len(seen) > len(TABLES) and all(s == {t: old_rows[t] for t in s} for s in seen)
+    assert ("billing", 4, 4, 1, 1, 1) in got and ("patients", 4, 4, 0, 0, 0) in got
+    assert {r[0] for r in _rows(spark.table("reloaded.billing"))} == {"B1", "B2", "B4", "B7"}
+    assert _rows(before["billing"]) == old_rows["billing"]
+
+    # A load that fails half-way changes nothing.
+    def fail(*_):
+        raise OSError("made up for the test")
+    monkeypatch.setattr(warehouse, "master_view", fail)
+    with pytest.raises(OSError):
+        warehouse.reload_warehouse(spark, folder, "reloaded")
+    monkeypatch.undo()
+    assert {r[0] for r in _rows(spark.table("reloaded.billing"))} == {"B1", "B2", "B4", "B7"}
+    again = {tuple(r)[3:] for r in warehouse.reload_warehouse(spark, newer, "reloaded").collect()}
+    assert again == {(0, 0, 0)}
+
+
 def test_refresh_replaces_stored_datasets(spark, folder):
     first = {r["dataset"]: r["rows"] for r in pipelines.refresh_dashboard(spark, folder, None, "board").collect()}
     assert first["dash_branch_revenue"] == 2
