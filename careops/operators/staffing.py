@@ -12,10 +12,15 @@ from careops.sources.tables import Clinic
 _CLOCK = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 
+def is_clock(text: Column) -> Column:
+    """True for a 24-hour clock time such as 9:05:00."""
+    return text.rlike(_CLOCK)
+
+
 def visit_hour(time: str) -> Column:
     """Hour of a 24-hour clock time such as 9:05:00; null if unreadable."""
     text = F.trim(F.col(time))
-    return F.when(text.rlike(_CLOCK), F.split_part(text, F.lit(":"), F.lit(1)).try_cast("int"))
+    return F.when(is_clock(text), F.split_part(text, F.lit(":"), F.lit(1)).try_cast("int"))
 
 
 def doctor_weekday_load(m: Clinic) -> DataFrame:

@@ -17,6 +17,7 @@ from careops.operators import (
     cleaning,
     collection,
     dashboard,
+    followup,
     measures,
     profile,
     quality,
@@ -387,3 +388,29 @@ def doctor_weekday_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def patient_return_rate(spark: SparkSession, folder: str) -> DataFrame:
     return staffing.patient_return_rate(_m(spark, folder))
+
+
+# Follow-up lists
+
+
+def repeat_no_show_patients(spark: SparkSession, folder: str) -> DataFrame:
+    return followup.repeat_no_show_patients(_m(spark, folder))
+
+
+def doctor_rebooking_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return followup.doctor_rebooking_gap(_m(spark, folder))
+
+
+def failed_payment_retry_list(spark: SparkSession, folder: str) -> DataFrame:
+    return followup.failed_payment_retry_list(_m(spark, folder))
+
+
+def revenue_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """Value per branch and stage; the unbilled treatments are listed in a new folder."""
+    m = _m(spark, folder)
+    followup.unbilled_treatments(m).write.parquet(f"{run_dir(spark, 'revenue_leakage')}/unbilled")
+    return followup.revenue_leakage(m)
+
+
+def doctor_visit_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return followup.doctor_visit_forecast(_m(spark, folder))

@@ -7,6 +7,7 @@ from careops.operators import (
     attribution,
     collection,
     dashboard,
+    followup,
     measures,
     profile,
     quality,
@@ -27,5 +28,6 @@ def _collect(*modules) -> dict[str, str]:
 
 
 REFERENCE_SQL: dict[str, str] = _collect(
-    profile, revenue, attendance, attribution, quality, ranking, measures, dashboard, views, collection, staffing
+    profile, revenue, attendance, attribution, quality, ranking, measures, dashboard, views, collection, staffing,
+    followup,
 )
