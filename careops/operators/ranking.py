@@ -4,8 +4,9 @@ A global window sends every row to one task. Ranks here are built from aggregate
 
 1. One row per distinct value with its number of rows, so a value shared by a
    third of all rows is one row with a large count.
-2. The range of values is cut into a fixed number of buckets, which widen as
-   the range grows. Values are ordered inside each bucket by many tasks.
+2. Approximate quantiles of the distinct values cut them into a fixed number of
+   buckets of about the same size, wherever the values lie. Values are ordered inside
+   each bucket by many tasks.
 3. Bucket totals, at most one row per bucket, give each bucket's offset with a
    running sum.
 4. Rows join back to their value's position on the value (null-safe); AQE
@@ -21,7 +22,20 @@ from careops.functions.expressions import SUM_MONEY
 from careops.functions.sql import with_typed
 from careops.sources.tables import Clinic
 
-BUCKETS = 10_000
+_HALVINGS = 10
+BUCKETS = 1 << _HALVINGS
+
+
+def in_buckets(values: DataFrame, value: str) -> DataFrame:
+    """Adds `_bucket`, from 0: neighbouring values share one, and all hold about as many rows. Nulls are in the first."""
+    edges = values.agg(F.percentile_approx(value, [i / BUCKETS for i in range(1, BUCKETS)]).alias("_edges"),
+                       F.lit(1).alias("_one"))
+    # The number of edges that a value reaches is found by halving.
+    steps = F.array(*(F.lit(1 << b) for b in reversed(range(_HALVINGS))))
+    bucket = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.col("_edges")[at + step - 1] <= F.col(value), at + step).otherwise(at))
+    return values.withColumn("_one", F.lit(1)).join(F.broadcast(edges), "_one").withColumn("_bucket", bucket).drop(
+        "_one", "_edges")
 
 
 def with_position(rows: DataFrame, value: str, within: str | None = None) -> DataFrame:
@@ -32,12 +46,7 @@ def with_position(rows: DataFrame, value: str, within: str | None = None) -> Dat
     """
     group = F.col(within) if within else F.lit(None).cast("string")
     values = rows.groupBy(group.alias("_group"), F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("same"))
-    span = values.agg(F.min("_value").cast("double").alias("_lo"), F.max("_value").cast("double").alias("_hi"),
-                      F.lit(1).alias("_one"))
-    share = F.try_divide(F.col("_value").cast("double") - F.col("_lo"), F.col("_hi") - F.col("_lo"))
-    values = values.withColumn("_one", F.lit(1)).join(F.broadcast(span), "_one").select(
-        "_group", "_value", "same",
-        F.when(F.col("_value").isNull(), -1).otherwise(F.coalesce(F.floor(share * BUCKETS), F.lit(0))).alias("_bucket"))
+    values = in_buckets(values, "_value")
     before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     inside = F.sum("same").over(before("_group", "_bucket").orderBy(F.asc_nulls_first("_value")))
     values = values.withColumn("_inside", F.coalesce(inside, F.lit(0)))

@@ -8,7 +8,8 @@ decimal text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careops.operators.cleaning import normalize_headers
@@ -37,18 +38,47 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
-def ingest_csv(spark: SparkSession, path: str, table: str, line_breaks: bool = True) -> DataFrame:
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records of the CSV files at `path`, without their header lines -> record.
+
+    Files are read as lines, so many tasks share a large one. A line break is
+    part of a value if an odd number of quotes stands before it. Blocks of a
+    file only need the number of lines with an odd number of quotes in the
+    blocks before them. Lines are put together where a value goes on to the next one.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), "value",
+        ((F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2).alias("odd"))
+    earlier = F.sum("odd").over(
+        Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd")).select(
+        "file", "block", F.coalesce(earlier, F.lit(0)).alias("earlier"))
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    lines = lines.withColumns({
+        "number": F.row_number().over(in_block),
+        "odd_before": F.coalesce(F.sum("odd").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    }).where("block > 0 or number > 1").join(blocks, ["file", "block"]).withColumn("seen", F.col("odd_before") + F.col("earlier"))
+    whole = (F.col("seen") % 2 == 0) & (F.col("odd") == 0)
+    parts = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
+    joined = lines.where(~whole).groupBy("file", F.floor(F.col("seen") / 2)).agg(
+        F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("value"))
+    records = lines.where(whole).select("value").unionByName(joined.select("value"))
+    return records.select(F.regexp_replace("value", "\r$", "").alias("record")).where("record <> ''")
+
+
+def ingest_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Reads a raw headed CSV export of `table` as text, headers stripped.
 
     Every column is read as text first: a decimal schema applied to padded
-    money text would silently give null. Typing is left to the cleaning jobs.
-    Where no value holds a line break, say so with `line_breaks=False`: a large
-    file is then read by many tasks.
+    money text would silently give null. Typing is left to the cleaning jobs. Values may
+    hold line breaks if they are quoted, with quotes inside them doubled. All files have the same columns.
     """
-    raw = spark.read.options(**{**CSV_OPTIONS, "multiLine": str(line_breaks).lower()}).csv(path)
-    raw = normalize_headers(raw)
-    schema = RAW_SCHEMAS[table]
-    return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    header = normalize_headers(spark.read.options(**{**CSV_OPTIONS, "multiLine": "false"}).csv(path).limit(0)).columns
+    columns = ", ".join(f"`{name}` string" for name in header)
+    options = {k: v for k, v in CSV_OPTIONS.items() if k != "header"}
+    raw = csv_records(spark, path).select(F.from_csv("record", columns, options).alias("row")).select("row.*")
+    return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[table].fields])
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

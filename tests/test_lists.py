@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
 
 from careops.operators import followup
+from careops.operators.identity import identity_map
+from careops.operators.ranking import in_buckets, with_position
 from tests.fixtures import TREATMENTS, tiny_clinic
 
 
@@ -87,3 +90,40 @@ def test_forecast_follows_season_and_growth(spark):
     earlier = tiny_clinic(spark, appointments=[v for v in visits if v[3] < "2023-05"])
     assert {k: v[0] for k, v in forecast(earlier).items()} == {k: v[0] for k, v in got.items()}
     assert set(forecast(tiny_clinic(spark, appointments=[])).values()) == {(0.0, 0)}
+
+
+def test_records_of_one_person(spark):
+    # Made-up register: few names, so that many records are linked, some only through others.
+    draw = random.Random(8)
+    pick = lambda *values: draw.choice([*values, None, "", " "])
+    rows = [(f"P{i}", pick("Ana", "ana ", "Bo", "Zoë", "Zoe"), pick("2000-01-01", " 2000-01-01 ", "2001-02-03", "2000/01/01"),
+             pick(*(f"L{n}" for n in range(9)), "l3 "), pick(*(f"{n}@example.com" for n in range(40))),
+             pick(*(str(n) for n in range(40)))) for i in range(300)]
+    rows += [(f"Q{i}", "Hot", "1999-09-09", f"n{i // 2}", f"{(i + 1) // 2}@example.com", None) for i in range(40)]
+    df = spark.createDataFrame(rows, "patient_id string, first_name string, date_of_birth string, last_name string, "
+                                     "email string, contact_number string")
+    same = lambda v: (v or "").strip().lower()
+    linked = lambda a, b: (same(a[1]) == same(b[1]) != "" and same(a[2]) == same(b[2]) != "" and "/" not in a[2]
+                           and any(same(x) == same(y) != "" for x, y in zip(a[3:], b[3:])))
+    people = {r[0]: {r[0]} for r in rows}
+    for a in rows:
+        for b in rows:
+            if linked(a, b) and people[a[0]] is not people[b[0]]:
+                people[a[0]] |= people[b[0]]
+                people.update(dict.fromkeys(people[a[0]], people[a[0]]))
+    assert _rows(identity_map(df)) == {(i, min(p), len(p)) for i, p in people.items()}
+    assert max(map(len, people.values())) == 40  # a chain from end to end
+    assert identity_map(df.limit(0)).count() == 0
+
+
+def test_ranks_spread_values_beside_an_extreme_one(spark):
+    values = [Decimal(i % 5000) for i in range(6000)] + [Decimal(10) ** 17, None, None]
+    rows = spark.createDataFrame([(v,) for v in values], "v decimal(22,2)")
+    known = sorted(v for v in values if v is not None)
+    got = {(r.v, r.lower, r.same, r.total) for r in with_position(rows, "v").collect()}
+    first = {v: 2 + i for i, v in reversed(list(enumerate(known)))} | {None: 0}
+    assert got == {(v, first[v], values.count(v), len(values)) for v in set(values)}
+    # No task orders more than a few of the 5,001 distinct values.
+    sizes = in_buckets(rows.distinct(), "v").groupBy("_bucket").count()
+    assert max(r["count"] for r in sizes.collect()) < 20
+    assert with_position(rows.where("v is null"), "v").count() == 2

@@ -11,6 +11,7 @@ import pytest
 
 from careops.operators import attendance, revenue
 from careops.plans import pipelines, warehouse
+from careops.sources import files
 from careops.sources.files import read_csv, write_csv
 from careops.sources.tables import TABLES, Clinic
 from careops.operators import measures
@@ -236,3 +237,24 @@ def test_ingest_raw_csv_export(spark):
     typed = {r["bill_id"]: (r["amount"], r["bill_date"]) for r in clean_billing(raw).collect()}
     assert typed["B1"][0] == Decimal("1000.00")
     assert typed["B2"][0] == Decimal("200.00") and str(typed["B2"][1]) == "2023-02-05"
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_exports_are_split_between_records(spark, end):
+    # Made-up values with quotes, commas and line breaks, some longer than a block of the file.
+    notes = ["plain", "", 'a "quoted" word', f"two{end}lines", f'"{end}{end},"', "x, y", f"long{end}" * 400, None, "é 語", '"']
+    rows = [(f"T{i}", "A1", "ECG", notes[i % len(notes)], " 1,000.00 ", "2023-01-01") for i in range(500)]
+    quoted = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"' if any(c in v for c in ',"\r\n') else v
+    path = tempfile.mkdtemp(prefix="careops-csv-")
+    for name, part in (("a", rows[:450]), ("b", rows[450:]), ("c", [])):
+        header = ["treatment_id", "appointment_id", "treatment_type", "description", " cost ", "treatment_date"]
+        with open(f"{path}/{name}.csv", "w", encoding="utf-8", newline="") as f:
+            f.write("".join(",".join(map(quoted, r)) + end for r in [header, *part]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        df = files.ingest_csv(spark, path, "treatments")
+        assert spark.read.text(path).rdd.getNumPartitions() > 50
+        assert _rows(df) == sorted(((*r[:3], r[3] or None, *r[4:]) for r in rows), key=repr)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
