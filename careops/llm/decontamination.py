@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careops.llm.durable import durable
+from careops.llm.keys import with_own_keys
+from careops.sources.durable import durable
 
 WINDOW = 13
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -135,8 +136,12 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
     return (n_hit > 0) & (20 * n_hit >= n_words)
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents that are not contaminated by benchmark items, unchanged."""
-    found = find_passages(docs, items, key=key).where(
+def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents that are not contaminated by benchmark items, unchanged.
+
+    Every row is judged by its own text, also if it repeats a key or has none.
+    """
+    rows = with_own_keys(docs, key)
+    found = find_passages(rows.select("own", F.col("row")[text].alias("text")), items, key="own").where(
         is_contaminated(F.col("n_hit"), F.col("n_words")))
-    return docs.join(found.select(key), key, "left_anti").select(docs.columns)
+    return rows.join(found.select("own"), "own", "left_anti").select("row.*")

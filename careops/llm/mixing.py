@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from careops.llm.durable import durable
+from careops.sources.durable import durable
 
 TARGET_ENTROPY = 0.95  # share of the entropy of equal weights
 MAX_REPEATS = 4.0
@@ -129,6 +129,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
 
     A document appears once for each pass that reads it (mix_copy 1, 2, ...).
     Sorting by mix_order gives the training order, with sources interleaved.
+    Columns of `docs` with these three names are replaced.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"),
                        F.xxhash64(F.lit(SEED), F.col(key)).alias("place"))
@@ -139,8 +140,9 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     in_rest = (_block("place") < F.col("last_block")) | (
         (_block("place") == F.col("last_block")) & (F.col("place") <= F.col("last_place")))
     copies = F.col("whole") + F.coalesce(in_rest.cast("int"), F.lit(0))
+    added = {"mix_copy": F.col("copy"), "mix_weight": F.col("weight"),
+             "mix_order": F.xxhash64(F.lit(SEED + 1), "copy", "place")}
     return joined.where(copies > 0).select(
-        *(F.col("row")[c].alias(c) for c in docs.columns),
-        F.explode(F.sequence(F.lit(1), copies)).alias("mix_copy"), F.col("weight").alias("mix_weight"),
-        F.col("place")).withColumn(
-        "mix_order", F.xxhash64(F.lit(SEED + 1), "mix_copy", "place")).drop("place")
+        "row", "weight", "place", F.explode(F.sequence(F.lit(1), copies)).alias("copy")).select(
+        *(F.col("row")[c].alias(c) for c in docs.columns if c not in added),
+        *(value.alias(name) for name, value in added.items()))

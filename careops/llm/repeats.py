@@ -33,7 +33,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careops.llm.durable import durable
+from careops.llm.keys import with_own_keys
+from careops.sources.durable import durable
 
 SIZE = 100
 #: Bytes that are sorted at once in a task; longer documents are cut, with overlap.
@@ -227,10 +228,15 @@ def _kept(size: int):
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SIZE) -> DataFrame:
-    """Per document: key, n_bytes, the removed `spans` (start, end in bytes) and the `kept` bytes."""
-    repeats = find_repeats(docs, key, text, size).groupBy("key").agg(
-        F.collect_list(F.struct("start", "n")).alias("repeats"))
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text"))
-    return rows.join(repeats, "key", "left").mapInArrow(
+    """Per document: key, n_bytes, the removed `spans` (start, end in bytes) and the `kept` bytes.
+
+    Rows that share a key or have none count as later than all others, in any order, so the
+    first of two equal rows keeps its text.
+    """
+    docs = with_own_keys(docs, key).select("own", F.col("row")[key].cast("long").alias("key"), F.col("row")[text].alias("text"))
+    repeats = find_repeats(docs, "own", "text", size).groupBy("key").agg(
+        F.collect_list(F.struct("start", "n")).alias("repeats")).withColumnRenamed("key", "own")
+    rows = docs.select("own", "key", F.col("text").cast("binary").alias("text"))
+    return rows.join(repeats, "own", "left").select("key", "text", "repeats").mapInArrow(
         _kept(size), "key long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
     ).withColumnRenamed("key", key)

@@ -25,8 +25,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careops.llm.components import connected_components
-from careops.llm.durable import durable
+from careops.operators.components import connected_components
+from careops.llm.keys import with_own_keys
+from careops.sources.durable import durable
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -179,6 +180,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text",
                      size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest key of each group of near-duplicates, unchanged."""
-    first = near_duplicates(docs, key, text, size, max_bits).where(F.col(key) == F.col("component_id"))
-    return docs.join(first.select(key).distinct(), key, "left_semi").select(docs.columns)
+    """The document with the smallest key of each group of near-duplicates, unchanged.
+
+    Rows that repeat a key or have none come after all others: one of each group
+    stays, whatever its key.
+    """
+    rows = with_own_keys(docs, key)
+    first = near_duplicates(rows.select("own", F.col("row")[text].alias("text")), "own", "text", size, max_bits).where(
+        "own = component_id")
+    return rows.join(first.select("own"), "own", "left_semi").select("row.*")

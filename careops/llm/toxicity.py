@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: At most so many documents of each label are fitted, by hash of the key, and
 #: none that is longer. Every document is scored, whatever its length.
@@ -231,9 +232,16 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: key, score (0 to 1) and the toxic passages (start, end in code points)."""
+    return _scored(docs.select(F.col(key).alias("kept"), F.col(text).cast("string").alias("text")), model).withColumnRenamed(
+        "kept", key)
+
+
+def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Scores and passages of texts, beside what each row has in `kept`."""
     shared = docs.sparkSession.sparkContext.broadcast(
         (model.weights, model.bias, model.move, model.top))
-    kind = docs.schema[key].dataType.simpleString()
+    schema = StructType([docs.schema["kept"], *StructType.fromDDL(
+        "score double, passages array<struct<start:int,end:int>>")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field = ToxicityModel(*shared.value)
@@ -271,16 +279,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
             if len(known) > _CACHED_WORDS:
                 known.clear()
             yield pa.RecordBatch.from_arrays(
-                [batch["key"], pa.array(scores), pa.array(passages, pa.list_(pa.struct(
-                    [("start", pa.int32()), ("end", pa.int32())])))], ["key", "score", "passages"])
+                [batch["kept"], pa.array(scores), pa.array(passages, pa.list_(pa.struct(
+                    [("start", pa.int32()), ("end", pa.int32())])))], ["kept", "score", "passages"])
 
-    return docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).mapInArrow(
-        run, f"key {kind}, score double, passages array<struct<start:int,end:int>>"
-    ).withColumnRenamed("key", key)
+    return docs.mapInArrow(run, schema)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                threshold: float = 0.5) -> DataFrame:
-    """The documents that score below `threshold`, unchanged; the model is fitted on the labelled ones."""
-    found = score_toxicity(docs, fit_on_sample(docs, labels, key, text), key, text)
-    return docs.join(found.where(F.col("score") >= threshold).select(key), key, "left_anti").select(docs.columns)
+    """The documents that score below `threshold`, unchanged; the model is fitted on the labelled ones.
+
+    Each row is judged by its own text, also if it repeats a key or has none.
+    """
+    rows = docs.select(F.struct("*").alias("kept"), F.col(text).cast("string").alias("text"))
+    return _scored(rows, fit_on_sample(docs, labels, key, text)).where(F.col("score") < threshold).select("kept.*")
