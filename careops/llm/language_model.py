@@ -9,8 +9,10 @@ class, normalised over all classes, times its own within the class. A rare
 token's is its unit's times the token's share of that unit.
 
 Vectors are fitted by noise-contrastive estimation: telling real units from
-ones drawn at random. All training documents count. In each round every task
-fits a copy of the vectors to its own documents, and Spark sums the changes.
+ones drawn at random. All training documents count, each as often as `passes`
+says. They are dealt to shards of a fixed size by hash of their key. In each
+round a copy of the vectors is fitted to a part of every shard, and Spark averages
+the changes, so scores depend neither on the number of tasks nor on that of machines.
 
 Token counts are exact over the whole training set. The count of each token
 that is a unit is known to every task; the others meet their documents in a
@@ -19,13 +21,14 @@ join. Null text counts as empty and has one token, its end.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,37 +42,64 @@ VECTOR = 24
 #: Random classes told from the real ones of a step, and random units from each real one.
 CLASS_NOISE, UNIT_NOISE = 64, 4
 ROUNDS = 4
-_STEP = 8192
-#: Distinct tokens that a task counts before it hands its counts on.
-_HELD_TOKENS = 400_000
+SHARD_TOKENS = 1 << 22  # training tokens that one task learns from, over all rounds of a pass
+_STEP = 2048  # tokens learned from at once
+_LEARNED = 1 << 17  # tokens whose order is shuffled
+_PIECE_BYTES = 8 << 20  # text split into words at once
 END = b" "  # no word holds a space
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Words between ASCII white space with A-Z lower-cased, then the end."""
-    found = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    found.append(END)
-    return found
+class Words(NamedTuple):
+    """Texts as words between ASCII white space, with A-Z lower-cased."""
 
+    distinct: pa.Array
+    place: np.ndarray  # each word's place in `distinct`
+    lengths: np.ndarray  # number of words of each text
 
-def ending(token: bytes, endings: int) -> int:
-    """Which of the shared units a rare token belongs to: by its last three bytes."""
-    return int.from_bytes(token[-3:], "little") * 2654435761 % 2 ** 32 % endings
+
+def split_words(texts: pa.Array) -> Words:
+    found = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = found.flatten()
+    real = pc.greater(pc.binary_length(words), 0)
+    text_of = np.repeat(np.arange(len(texts)), pc.list_value_length(found).to_numpy(zero_copy_only=False))
+    coded = words.filter(real).dictionary_encode()
+    return Words(coded.dictionary.cast(pa.binary()), coded.indices.to_numpy().astype(np.int64),
+                 np.bincount(text_of[real.to_numpy(zero_copy_only=False)], minlength=len(texts)))
+
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that their texts hold some megabytes, or one long text."""
+    for batch in batches:
+        upto = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < len(upto):
+            before = upto[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(upto, before + _PIECE_BYTES, "right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
+def ending(tokens: pa.Array, endings: int) -> np.ndarray:
+    """Which of the shared units each rare token belongs to: by its last three bytes."""
+    if not len(tokens):
+        return np.zeros(0, np.int64)
+    _, bounds, data = tokens.buffers()
+    bounds = np.frombuffer(bounds, np.int32)[tokens.offset:tokens.offset + len(tokens) + 1].astype(np.int64)
+    data, value = np.frombuffer(data, np.uint8), np.zeros(len(tokens), np.int64)
+    for back in (1, 2, 3):
+        at = bounds[1:] - back
+        value = np.where(at >= bounds[:-1], value << 8 | data[np.maximum(at, 0)], value)
+    return value * 2654435761 % 2 ** 32 % endings
 
 
 def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     """Table (token, n) over all documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        emit = lambda: pa.RecordBatch.from_arrays(
-            [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["token", "n"])
-        for batch in batches:
-            for t in batch["text"]:
-                counts.update(tokens(t.as_py()))
-                if len(counts) > _HELD_TOKENS:
-                    yield emit()
-                    counts.clear()
-        yield emit()
+        for piece in _pieces(batches):
+            words = split_words(piece["text"])
+            n = np.r_[np.bincount(words.place, minlength=len(words.distinct)), len(piece)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.concat_arrays([words.distinct, pa.array([END])]), pa.array(n)], ["token", "n"])
 
     return docs.select(F.col(text).cast("string").alias("text")).mapInArrow(
         run, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
@@ -84,18 +114,10 @@ class Units(NamedTuple):
     starts: np.ndarray  # first unit of each class, then the number of units
 
 
-class _Known(dict):
-    """Units of tokens, remembered up to a bound."""
-
-    def __init__(self, units: Units):
-        super().__init__(units.own)
-        self.shared, self.bound = units.shared.tolist(), len(units.own) + _HELD_TOKENS
-
-    def __missing__(self, token: bytes) -> int:
-        value = self.shared[ending(token, len(self.shared))]
-        if len(self) < self.bound:
-            self[token] = value
-        return value
+    def of(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's unit, and whether it is the token's own."""
+        found = np.fromiter((self.own.get(t, -1) for t in tokens.to_pylist()), np.int64, len(tokens))
+        return np.where(found < 0, self.shared[ending(tokens, len(self.shared))], found), found >= 0
 
 
 def find_units(counts: DataFrame) -> Units:
@@ -109,8 +131,7 @@ def find_units(counts: DataFrame) -> Units:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(endings)
         for batch in batches:
-            at = np.array([ending(t, endings) for t in batch["token"].to_pylist()], np.int64)
-            total += np.bincount(at, batch["n"].to_numpy() + 0.5, endings)
+            total += np.bincount(ending(batch["token"], endings), batch["n"].to_numpy() + 0.5, endings)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(endings)), pa.array(total)], ["ending", "n"])
 
     rest = counts.where(~is_own).mapInArrow(run, "ending long, n double").groupBy("ending").agg(
@@ -130,23 +151,32 @@ def find_units(counts: DataFrame) -> Units:
     return Units(dict(zip(tokens_, place.tolist())), place[len(tokens_):], n, starts)
 
 
-def encode(docs: DataFrame, shared, text: str = "text") -> DataFrame:
-    """Table (part, units): the documents' units in rows of some thousands, -1 twice before each document."""
+def _sequence(units: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
+    """The units of texts one after another: for each -1 twice, its words and the end."""
+    text_of = np.repeat(np.arange(len(lengths)), lengths)
+    out = np.full(len(units) + 3 * len(lengths), -1)
+    out[np.arange(len(units)) + 3 * text_of + 2] = units
+    out[np.cumsum(lengths + 3) - 1] = end
+    return out
+
+
+def encode(docs: DataFrame, shared, shards: int, parts: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Table (shard, part, place, units) of the documents' units, dealt by hash of the key, in a fixed order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, held, part = _Known(shared.value), [], 0
-        emit = lambda: pa.RecordBatch.from_arrays(
-            [pa.array([part], pa.int32()), pa.array([np.array(held, np.int32).tobytes()], pa.binary())],
-            ["part", "units"])
-        for batch in batches:
-            for t in batch["text"]:
-                held += [-1, -1, *map(known.__getitem__, tokens(t.as_py()))]
-                if len(held) > 8 * _STEP:
-                    yield emit()
-                    held, part = [], part + 1
-        if held:
-            yield emit()
+        units = shared.value
+        for piece in _pieces(batches):
+            words = split_words(piece["text"])
+            found = _sequence(units.of(words.distinct)[0][words.place], words.lengths, units.own[END]).astype(np.int32)
+            bounds = np.r_[0, np.cumsum(4 * (words.lengths + 3))].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([piece["place"], pa.Array.from_buffers(
+                pa.binary(), len(piece), [None, pa.py_buffer(bounds), pa.py_buffer(found)])], ["place", "units"])
 
-    return docs.select(F.col(text).cast("string").alias("text")).mapInArrow(run, "part int, units binary")
+    place = F.col("place")
+    return docs.select(F.xxhash64(key).alias("place"), F.col(text).cast("string").alias("text")).mapInArrow(
+        run, "place long, units binary").select(
+        F.pmod(place, F.lit(shards)).cast("int").alias("shard"),
+        F.pmod(F.shiftright(place, 32), F.lit(parts)).cast("int").alias("part"), "place", "units").repartitionById(
+        shards, "shard").sortWithinPartitions("shard", "place", "units")
 
 
 class Model:
@@ -177,36 +207,53 @@ class Model:
 
     def learn(self, far: np.ndarray, near: np.ndarray, unit: np.ndarray, draws: np.random.Generator,
               rate: float = 0.1) -> None:
-        """One step of noise-contrastive estimation, for classes and for units within theirs."""
+        """One step of noise-contrastive estimation, for classes and for units within theirs.
+
+        The units of one class are told from the same random units.
+        """
+        order = np.argsort(unit, kind="stable")
+        far, near, unit = far[order], near[order], unit[order]
         ahead, of = self.ahead(far, near), self.class_of[unit]
-        size, width = ahead.shape
-        low, high = self.upto[self.starts[of]], self.upto[self.starts[of + 1]]
-        drawn = np.searchsorted(self.upto, low + draws.random((UNIT_NOISE, size)) * (high - low), "right") - 1
-        drawn = np.clip(drawn, self.starts[of], self.starts[of + 1] - 1)
+        first = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
+        classes = of[first]
+        low, high = self.starts[classes], self.starts[classes + 1]
+        drawn = np.searchsorted(self.upto, self.upto[low] + draws.random((UNIT_NOISE, len(low))) * (
+            self.upto[high] - self.upto[low]), "right") - 1
+        drawn = np.clip(drawn, low, high - 1)
         some = self.class_of[np.clip(np.searchsorted(
             self.upto, draws.random(CLASS_NOISE) * self.upto[-1], "right") - 1, 0, self.n - 1)]
         chance = lambda score: 1 / (1 + np.exp(-score))
-        rows, slopes, back = [], [], np.zeros_like(ahead)
-        for base, at, share, noise, real in (
-                (3 * self.n, of, self.class_share, CLASS_NOISE, 1), (2 * self.n, unit, self.share, UNIT_NOISE, 1),
-                *((2 * self.n, d, self.share, UNIT_NOISE, 0) for d in drawn)):
-            vectors = self.table[base + at, :-1]
-            error = real - chance(np.einsum("ij,ij->i", ahead, vectors) - share[at] - np.float32(np.log(noise)))
-            back += error[:, None] * vectors
-            rows.append(base + at)
-            slopes.append(error[:, None] * ahead)
-        vectors = self.table[3 * self.n + some, :-1]
-        error = -chance(ahead @ vectors.T - self.class_share[some] - np.float32(np.log(CLASS_NOISE)))
+        more, many = np.float32(np.log(UNIT_NOISE)), np.float32(np.log(CLASS_NOISE))
+
+        # Real units, each on its own.
+        vectors = self.table.take(2 * self.n + unit, 0)[:, :-1]
+        error = 1 - chance(np.einsum("ij,ij->i", ahead, vectors) - self.share[unit] - more)
+        back, slopes = error[:, None] * vectors, [error[:, None] * ahead]
+        # What all units of a class share: its own vector, and random units in it.
+        at = np.c_[3 * self.n + classes, 2 * self.n + drawn.T]
+        which = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(of)]))
+        vectors = self.table.take(at, 0)[:, :, :-1].take(which, 0)
+        share = np.c_[self.class_share[classes] + many, self.share[drawn.T] + more].take(which, 0)
+        error = -chance(np.einsum("ij,ikj->ik", ahead, vectors) - share)
+        error[:, 0] += 1
+        back += np.einsum("ik,ikj->ij", error, vectors)
+        slopes.append(np.add.reduceat(error[:, :, None] * ahead[:, None], first).reshape(at.size, -1))
+        # Random classes.
+        vectors = self.table.take(3 * self.n + some, 0)[:, :-1]
+        error = -chance(ahead @ vectors.T - self.class_share[some] - many)
         back += error @ vectors
         back[:, -1] = 0
-        rows = np.concatenate([*rows, 3 * self.n + some, far, self.n + near])
         slopes = np.concatenate([*slopes, error.T @ ahead, back, back])
+
+        rows = np.concatenate([2 * self.n + unit, at.ravel(), 3 * self.n + some, far, self.n + near])
         order = np.argsort(rows, kind="stable")
         rows = rows[order]
         first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-        slopes, rows = np.add.reduceat(slopes[order], first), rows[first]
-        self.table[rows, -1] += (slopes ** 2).sum(1) / width
-        self.table[rows, :-1] += rate * slopes / np.sqrt(self.table[rows, -1:])
+        slopes, rows = np.add.reduceat(slopes.take(order, 0), first), rows[first]
+        changed = self.table.take(rows, 0)
+        changed[:, -1] += np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
+        changed[:, :-1] += rate * slopes / np.sqrt(changed[:, -1:])
+        self.table[rows] = changed
 
     def log_probability(self, far: np.ndarray, near: np.ndarray, unit: np.ndarray) -> np.ndarray:
         """Natural logarithm of each unit's probability after the two before it."""
@@ -218,8 +265,8 @@ class Model:
 
         out, of = np.empty(len(unit), np.float32), self.class_of[unit]
         classes = np.ascontiguousarray(self.table[3 * self.n:, :-1])
-        for at in range(0, len(unit), 1024):
-            part = slice(at, at + 1024)
+        for at in range(0, len(unit), 256):
+            part = slice(at, at + 256)
             out[part] = normalised(self.ahead(far[part], near[part]), classes, of[part])
         order = np.argsort(of, kind="stable")
         edges = np.flatnonzero(np.r_[True, np.diff(of[order]) > 0, True]) if len(of) else []
@@ -238,50 +285,62 @@ class Model:
 _BLOCK = 4096
 
 
-def train(encoded: DataFrame, units: Units, shared) -> np.ndarray:
-    """The model's table, fitted to all encoded documents.
+def _learned_together(texts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Texts joined until they hold enough tokens."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= _LEARNED:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if held:
+        yield np.concatenate(held)
+
 
-    A large corpus is gone through once, a part in each round; a small one
-    several times. A row changes by the mean over the tasks that met it.
+def train(encoded: DataFrame, units: Units, shared, parts: int, passes: int) -> np.ndarray:
+    """The model's table, fitted to all encoded documents, one part of them in each round.
+
+    A row changes by the mean over the shards that met it.
     """
     context, end = encoded.sparkSession.sparkContext, units.own[END]
-    parts = min(ROUNDS, (encoded.agg(F.max("part")).first()[0] or 0) + 1)
     table = Model(units).table
     width = table.shape[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, draws = Model(shared.value, sent.value.copy()), np.random.default_rng(7)
-        task = -1
-        for batch in batches:
-            for row in batch["units"]:
-                c = np.frombuffer(row.as_py(), np.int32).astype(np.int64)
-                task = max(task, int(c[:64].sum()))
+        rows = ((shard, np.frombuffer(text.as_py(), np.int32).astype(np.int64))
+                for batch in batches for shard, text in zip(batch["shard"].to_pylist(), batch["units"]))
+        for shard, texts in groupby(rows, lambda row: row[0]):
+            model, draws = Model(shared.value, sent.value.copy()), np.random.default_rng(shard)
+            for c in _learned_together(text for _, text in texts):
                 at = np.flatnonzero(c >= 0)
                 c = np.where(c < 0, end, c)
                 for some in np.array_split(draws.permutation(at), -(-len(at) // _STEP)):
                     model.learn(c[some - 2], c[some - 1], c[some], draws)
-        met = np.flatnonzero(model.table[:, -1] != sent.value[:, -1])
-        for rows in np.split(met, np.flatnonzero(np.diff(met // _BLOCK)) + 1):
-            if len(rows):
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([rows[0] // _BLOCK]), pa.array([task]), pa.array([rows.tobytes()], pa.binary()),
-                    pa.array([(model.table[rows] - sent.value[rows]).tobytes()], pa.binary())],
-                    ["block", "task", "rows", "change"])
+            met = np.flatnonzero(model.table[:, -1] != sent.value[:, -1])
+            for rows_ in np.split(met, np.flatnonzero(np.diff(met // _BLOCK)) + 1):
+                if len(rows_):
+                    change = model.table[rows_] - sent.value[rows_]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([rows_[0] // _BLOCK]), pa.array([shard], pa.int32()),
+                        *(pa.array([part.tobytes()], pa.binary()) for part in (
+                            (rows_ % _BLOCK).astype(np.int16), change[:, :-1].astype(np.float16), change[:, -1]))],
+                        ["block", "shard", "rows", "vectors", "squares"])
 
     def mean(changes: pa.Table) -> pa.Table:
         total, times = np.zeros((_BLOCK, width), np.float32), np.zeros((_BLOCK, 1), np.float32)
-        for row in changes.sort_by("task").to_pylist():
-            at = np.frombuffer(row["rows"], np.int64) % _BLOCK
-            total[at] += np.frombuffer(row["change"], np.float32).reshape(-1, width)
+        for row in changes.sort_by("shard").to_pylist():
+            at = np.frombuffer(row["rows"], np.int16)
+            total[at, :-1] += np.frombuffer(row["vectors"], np.float16).reshape(-1, width - 1)
+            total[at, -1] += np.frombuffer(row["squares"], np.float32)
             times[at] += 1
         return pa.table({"block": changes["block"][:1], "change": pa.array(
             [(total / np.maximum(times, 1)).tobytes()], pa.binary())})
 
-    for step in range(ROUNDS):
+    for step in range(parts * passes):
         sent = context.broadcast(table)
-        changes = encoded.where(F.col("part") % parts == step % parts).coalesce(
-            context.defaultParallelism).mapInArrow(
-            run, "block long, task long, rows binary, change binary").groupBy("block").applyInArrow(
+        changes = encoded.where(F.col("part") == step % parts).select("shard", "units").mapInArrow(
+            run, "block long, shard int, rows binary, vectors binary, squares binary").groupBy("block").applyInArrow(
             mean, "block long, change binary").toArrow()
         table = table.copy()
         for block, change in zip(changes["block"].to_pylist(), changes["change"]):
@@ -291,7 +350,8 @@ def train(encoded: DataFrame, units: Units, shared) -> np.ndarray:
     return table
 
 
-def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text",
+                    passes: int = 1) -> DataFrame:
     """Per document: key, n_tokens, n_known, train_tokens, base_score and score.
 
     `training` tells which documents the model learns from. base_score is the
@@ -304,7 +364,8 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     all_tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     units = find_units(counts)
     shared = docs.sparkSession.sparkContext.broadcast(units)
-    table = train(durable(encode(learned, shared, text)), units, shared)
+    encoded = durable(encode(learned, shared, 1 + all_tokens // SHARD_TOKENS, ROUNDS, key, text))
+    table = train(encoded, units, shared, ROUNDS, passes)
     return _score(docs, counts, units, shared, table, all_tokens, kinds, key, text)
 
 
@@ -317,49 +378,29 @@ def _score(docs: DataFrame, counts: DataFrame, units: Units, shared, table: np.n
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = shared.value
-        known, model, own = _Known(units), Model(units, fitted.value), units.own
-        logs = np.log10(units.counts)
-
-        def contexts(held: list[int]) -> np.ndarray:
-            """Each document's sum of log10-probabilities of units, less those of their counts."""
-            c = np.array(held, np.int64)
+        model, logs = Model(units, fitted.value), np.log10(units.counts)
+        for piece in _pieces(batches):
+            words, m = split_words(piece["text"]), len(piece)
+            unit_of, is_own = units.of(words.distinct)
+            unit, own = unit_of[words.place], is_own[words.place]
+            text_of = np.repeat(np.arange(m), words.lengths)
+            # Rare tokens meet their counts in a join, once for each document.
+            kinds_ = max(len(words.distinct), 1)
+            rare, times = np.unique((text_of * kinds_ + words.place)[~own], return_counts=True)
+            # log10-probabilities of units, less those of their counts
+            c = _sequence(unit, words.lengths, end)
             at = np.flatnonzero(c >= 0)
             first = np.flatnonzero(c[at - 1] < 0)
             c = np.where(c < 0, end, c)
             value = model.log_probability(c[at - 2], c[at - 1], c[at]) / np.log(10) - logs[c[at]]
-            return np.add.reduceat(value, first)
-
-        for batch in batches:
-            keys = batch["key"].to_pylist()
-            rare_of, rare, times, own_rows, held, context = [], [], [], [], [], []
-            for i, t in enumerate(batch["text"]):
-                found = tokens(t.as_py())
-                held += [-1, -1, *map(known.__getitem__, found)]
-                if len(held) > 32 * _STEP:
-                    context.extend(contexts(held).tolist())
-                    held = []
-                total, seen = 0.0, 0
-                for token, n in Counter(found).items():
-                    if token in own and (all_tokens or token != END):
-                        total += n * logs[own[token]]
-                        seen += n
-                    else:
-                        rare_of.append(i)
-                        rare.append(token)
-                        times.append(n)
-                own_rows.append((len(found), seen, total))
-            if held:
-                context.extend(contexts(held).tolist())
+            sums = (words.lengths + 1, np.bincount(text_of, own, m).astype(np.int64) + (all_tokens > 0),
+                    np.bincount(text_of, np.where(own, logs[unit], 0), m) + logs[end], np.add.reduceat(value, first))
             # A document's own row has a token that no text can hold.
-            n, m = len(rare), len(keys)
-            pad = lambda values, type_: pa.concat_arrays([pa.nulls(n, type_), pa.array(values, type_)])
-            sums = [*zip(*own_rows), context] if m else [()] * 4
             yield pa.RecordBatch.from_arrays([
-                batch["key"].take(pa.array(rare_of + list(range(m)), pa.int64())),
-                pa.array(rare + [b" %d" % i for i in range(m)], pa.binary()),
-                pa.concat_arrays([pa.array(times, pa.int32()), pa.nulls(m, pa.int32())]),
-                pad(sums[0], pa.int64()), pad(sums[1], pa.int64()), pad(sums[2], pa.float64()),
-                pad(sums[3], pa.float64())], columns)
+                piece["key"].take(pa.array(np.r_[rare // kinds_, np.arange(m)])),
+                pa.concat_arrays([words.distinct.take(pa.array(rare % kinds_)), pa.array([b" %d" % i for i in range(m)])]),
+                pa.concat_arrays([pa.array(times.astype(np.int32)), pa.nulls(m, pa.int32())]),
+                *(pa.concat_arrays([pa.nulls(len(rare), v.type), v]) for v in map(pa.array, sums))], columns)
 
     parts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).mapInArrow(
         run, f"key {kind}, token binary, times int, n_tokens long, n_known long, logs double, context double")
