@@ -42,9 +42,10 @@ VECTOR = 24
 #: Random classes told from the real ones of a step, and random units from each real one.
 CLASS_NOISE, UNIT_NOISE = 64, 4
 ROUNDS = 4
-SHARD_TOKENS = 1 << 22  # training tokens that one task learns from, over all rounds of a pass
+SHARD_TOKENS = 1 << 23  # training tokens that one task learns from, over all rounds of a pass
 _STEP = 2048  # tokens learned from at once
 _LEARNED = 1 << 17  # tokens whose order is shuffled
+_SCORED = 1 << 17  # tokens scored at once
 _PIECE_BYTES = 8 << 20  # text split into words at once
 END = b" "  # no word holds a space
 
@@ -257,31 +258,40 @@ class Model:
 
     def log_probability(self, far: np.ndarray, near: np.ndarray, unit: np.ndarray) -> np.ndarray:
         """Natural logarithm of each unit's probability after the two before it."""
-        def normalised(ahead: np.ndarray, vectors: np.ndarray, at: np.ndarray) -> np.ndarray:
-            scores = ahead @ vectors.T
-            scores -= scores.max(1, keepdims=True)
-            own = scores[np.arange(len(at)), at]
-            return own - np.log(np.exp(scores, out=scores).sum(1))
-
-        out, of = np.empty(len(unit), np.float32), self.class_of[unit]
-        classes = np.ascontiguousarray(self.table[3 * self.n:, :-1])
-        for at in range(0, len(unit), 256):
-            part = slice(at, at + 256)
-            out[part] = normalised(self.ahead(far[part], near[part]), classes, of[part])
-        order = np.argsort(of, kind="stable")
-        edges = np.flatnonzero(np.r_[True, np.diff(of[order]) > 0, True]) if len(of) else []
-        for a, b in zip(edges, edges[1:]):
-            c = of[order[a]]
-            first, last = self.starts[c], self.starts[c + 1]
-            if last - first > 1:
-                vectors = self.table[2 * self.n + first:2 * self.n + last, :-1]
-                step = max(1, (1 << 20) // (last - first))
-                for i in range(a, b, step):
-                    some = order[i:min(i + step, b)]
-                    out[some] += normalised(self.ahead(far[some], near[some]), vectors, unit[some] - first)
+        out = np.empty(len(unit), np.float32)
+        classes = np.ascontiguousarray(self.table[3 * self.n:, :-1].T)
+        # In the order of classes, so that each one's units are compared at once.
+        order = np.argsort(self.class_of[unit].astype(np.int32), kind="stable")
+        for some in np.array_split(order, -(-len(order) // _SCORED)) if len(order) else ():
+            own, ahead = unit[some], self.ahead(far[some], near[some])
+            of = self.class_of[own]
+            found = _normalised(ahead, classes, of)
+            edges = np.flatnonzero(np.r_[True, of[1:] != of[:-1], True])
+            for a, b in zip(edges, edges[1:]):
+                first, last = self.starts[of[a]], self.starts[of[a] + 1]
+                if last - first > 1:
+                    vectors = self.table[2 * self.n + first:2 * self.n + last, :-1].T
+                    found[a:b] += _normalised(ahead[a:b], vectors, own[a:b] - first)
+            out[some] = found
         return out
 
 
+def _normalised(ahead: np.ndarray, vectors: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Logarithm of the share that each row's own vector has in the sum over all vectors."""
+    out, step = np.empty(len(at), np.float32), max(1, (1 << 17) // vectors.shape[1])
+    for i in range(0, len(at), step):
+        part = slice(i, i + step)
+        scores = ahead[part] @ vectors
+        own = scores[np.arange(len(scores)), at[part]]
+        with np.errstate(over="ignore", divide="ignore"):
+            out[part] = own - np.log(np.exp(scores, out=scores).sum(1))
+        if not np.isfinite(out[part]).all():  # too great or too small for a plain sum
+            scores = ahead[part] @ vectors
+            top = scores.max(1, keepdims=True)
+            out[part] = own - top[:, 0] - np.log(np.exp(scores - top).sum(1))
+    return out
+
+
 _BLOCK = 4096
 
 
