@@ -9,7 +9,7 @@ probability. A logistic model turns their sum, maximum and share into the
 document's score, and runs of likely words are the offending passages.
 
 The field is fitted in numpy, in one task, on a bounded sample of labelled
-documents. Every document is scored over its whole text. Null and empty texts
+documents. Long ones take part like others; the chain is cut there into stretches. Every document is scored over its whole text. Null and empty texts
 get the score of a document without toxic words.
 """
 
@@ -23,14 +23,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-#: At most so many documents of each label are fitted, by hash of the key, and
-#: none that is longer. Every document is scored, whatever its length.
+#: At most so many documents of each label are fitted, by hash of the key, and no
+#: more once they hold so many characters. Every document is scored, whatever its length.
 MAX_DOCS_PER_LABEL = 3000
-MAX_FITTED_CHARS = 50_000
+MAX_CHARS_PER_LABEL = 15_000_000
+_STRETCH = 8192  # words that follow each other in the fitted chain
 WORD = re.compile(r"\w+")
 BEGINNINGS = (4, 5, 6, 8)
 # How much more common (log odds) and how often at least a toxic feature is.
@@ -47,6 +48,15 @@ def features(word: str) -> list[str]:
     return ["=" + word, *(word[:n] for n in BEGINNINGS if len(word) > n)]
 
 
+def stretches(lengths: np.ndarray) -> np.ndarray:
+    """Lengths of the stretches that documents are cut into, in order."""
+    number = -(-lengths // _STRETCH)
+    out = np.full(number.sum(), _STRETCH)
+    some = number > 0
+    out[np.cumsum(number)[some] - 1] = (lengths - (number - 1) * _STRETCH)[some]
+    return out
+
+
 @dataclass
 class Chain:
     """Documents' words side by side in time: step t holds word t of every document that has one."""
@@ -157,7 +167,7 @@ def fit(texts: list[str | None], toxic: list[int], rounds: int = 40, rate: float
     slot = np.full(len(ids), -1)
     slot[used] = np.arange(len(used))
     pairs = np.c_[pairs[:, 0], slot[pairs[:, 1]]][slot[pairs[:, 1]] >= 0]
-    chain = Chain.of(lengths)
+    chain = Chain.of(stretches(lengths))
     s, place = chain.steps, chain.place
     timed_truth, timed_word = np.empty(len(words)), np.empty(len(words), np.int32)
     timed_truth[place], timed_word[place] = truth, words
@@ -206,14 +216,19 @@ def fit(texts: list[str | None], toxic: list[int], rounds: int = 40, rate: float
 
 
 def fit_on_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                  label: str = "toxic", per_label: int = MAX_DOCS_PER_LABEL) -> ToxicityModel:
-    """Fit on at most `per_label` documents of each label, chosen by hash of the key."""
+                  label: str = "toxic", per_label: int = MAX_DOCS_PER_LABEL,
+                  chars_per_label: int = MAX_CHARS_PER_LABEL) -> ToxicityModel:
+    """Fit on documents of each label, in the order of a hash of the key, up to either bound.
+
+    The document that passes `chars_per_label` still counts, so each label has one at least.
+    """
     known = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).alias("label"))
     place = F.xxhash64(F.lit(6), key)
     chosen = [known.where(F.col("label") == v).orderBy(place, key).limit(per_label) for v in (0, 1)]
-    rows = docs.select(F.col(key), F.col(text).alias("text")).where(
-        F.length(F.coalesce("text", F.lit(""))) <= MAX_FITTED_CHARS).join(
-        F.broadcast(chosen[0].unionByName(chosen[1])), key)
+    before = Window.partitionBy("label").orderBy(place, key).rowsBetween(Window.unboundedPreceding, -1)
+    rows = docs.select(F.col(key), F.col(text).alias("text")).join(
+        F.broadcast(chosen[0].unionByName(chosen[1])), key).withColumn(
+        "before", F.coalesce(F.sum(F.length("text")).over(before), F.lit(0))).where(F.col("before") < chars_per_label)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, toxic = [], []
