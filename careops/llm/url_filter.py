@@ -3,7 +3,7 @@
 A rule names a host and the start of a path, such as `example.com/en/`. It
 fits that host and all its subdomains where the path starts as the rule's
 does; the longest fitting rule decides. Each address expands into its host
-suffixes combined with the starts of its path, and those meet the rules in an
+suffixes combined with the starts of its path, as long as those of some rule, and they meet the rules in an
 equi-join on four bytes of a digest. The full digest then confirms the match.
 
 Addresses that are null or have no `://` have an empty host and path and fit
@@ -45,14 +45,14 @@ def judge_addresses(pages: DataFrame, rules: DataFrame, key: str = "page_id", ur
         F.max("verdict").alias("verdict")).select(
         "rule", "verdict", _digest(F.col("rule")).alias("digest"),
         F.substring(_digest(F.col("rule")), 1, 8).alias("prefix"))
-    # The distinct lengths of the rules' paths: one short array, not the rules.
-    lengths = rules.agg(F.array_sort(F.collect_set(
-        F.length("rule") - F.instr("rule", "/") + 1)).alias("lengths"))
+    # The distinct lengths of the rules' hosts (in labels) and paths: two short arrays, not the rules.
+    lengths = rules.agg(
+        F.collect_set(F.size(F.split(F.substring_index("rule", "/", 1), r"\."))).alias("hosts"),
+        F.array_sort(F.collect_set(F.length("rule") - F.instr("rule", "/") + 1)).alias("lengths"))
     host, path = split_address(F.col(url))
     rows = pages.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"))
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(
-        F.slice(labels, i, F.size(labels)), "."))
+    suffixes = F.expr("""transform(filter(hosts, n -> n <= length(host) - length(replace(host, '.')) + 1),
+                                   n -> substring_index(host, '.', -n))""")
     starts = F.transform(F.filter("lengths", lambda n: n <= F.length("path")),
                          lambda n: F.substring(F.col("path"), F.lit(1), n))
     expressions = F.flatten(F.transform(suffixes, lambda h: F.transform(
