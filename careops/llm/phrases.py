@@ -31,6 +31,7 @@ from careops.sources.durable import durable
 
 SHARD_BYTES = 8 << 20  # text turned into one automaton
 RANGE_BYTES = 8 << 20  # text behind one range of paths
+_SHARES = 64  # tasks that rank the phrases of one language
 _BREAK = b"\xff"  # ends a piece; never part of UTF-8
 _CLEAN = bytes.maketrans(b".,;:!?\n\v\f\r\t", _BREAK * 10 + b" ")
 _SHARD = "lang string, range long, words binary, paths binary, weights binary"
@@ -204,6 +205,10 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, cover: int
     cuts = cuts.withColumns({"square": wide["a"] * wide["a"], "product": wide["l"] * wide["r"]}).withColumn(
         "score", F.expr("(square * 1000000) div product"))
     best = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
-    order = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).join(words, "lang").select(
+    # The strongest of each share first, so that no task ranks a whole language.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(_SHARES))
+    for group in (["lang", share], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("best.score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return best.join(words, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "best.l", "best.r", "n", "best.score")
