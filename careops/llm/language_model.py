@@ -22,7 +22,7 @@ join. Null text counts as empty and has one token, its end.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from math import isqrt
 from typing import NamedTuple
 
@@ -201,6 +201,7 @@ class Model:
             table[self.n:2 * self.n, -2] = 1
             table[2 * self.n:, -2] = np.r_[self.share, self.class_share]
         self.table = table
+        self.slot = np.empty(len(table), np.int64)  # working space
 
     def ahead(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
         """What the two preceding units expect; it ends in 1, for the bias."""
@@ -238,24 +239,39 @@ class Model:
         error = -chance(np.einsum("ij,ikj->ik", ahead, vectors) - share)
         error[:, 0] += 1
         back += np.einsum("ik,ikj->ij", error, vectors)
-        slopes.append(np.add.reduceat(error[:, :, None] * ahead[:, None], first).reshape(at.size, -1))
+        shared = np.empty((*at.shape, ahead.shape[1]), np.float32)
+        for i, (a, b) in enumerate(pairwise([*first.tolist(), len(of)])):
+            np.matmul(error[a:b].T, ahead[a:b], out=shared[i])
+        slopes.append(shared.reshape(at.size, -1))
         # Random classes.
         vectors = self.table.take(3 * self.n + some, 0)[:, :-1]
-        error = -chance(ahead @ vectors.T - self.class_share[some] - many)
+        less = -vectors  # the bias takes in the share, as `ahead` ends in 1
+        less[:, -1] += self.class_share[some] + many
+        error = ahead @ less.T
+        np.exp(error, out=error)
+        error += 1
+        np.divide(-1, error, out=error)
         back += error @ vectors
         back[:, -1] = 0
-        slopes = np.concatenate([*slopes, error.T @ ahead, back, back])
-
-        rows = np.concatenate([2 * self.n + unit, at.ravel(), 3 * self.n + some, far, self.n + near])
-        order = np.argsort(rows, kind="stable")
-        rows = rows[order]
-        first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-        slopes, rows = np.add.reduceat(slopes.take(order, 0), first), rows[first]
+        slopes += [error.T @ ahead, back, back]
+        rows, slopes = self._summed(
+            np.concatenate([2 * self.n + unit, at.ravel(), 3 * self.n + some, far, self.n + near]),
+            np.concatenate(slopes))
         changed = self.table.take(rows, 0)
         changed[:, -1] += np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
         changed[:, :-1] += rate * slopes / np.sqrt(changed[:, -1:])
         self.table[rows] = changed
 
+    def _summed(self, rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row once, with the sum of its slopes."""
+        every, width = np.arange(len(rows)), slopes.shape[1]
+        self.slot[rows] = every
+        once = rows[self.slot[rows] == every]
+        self.slot[once] = every[:len(once)]
+        cells, sums = self.slot[rows][:, None] * width + np.arange(width), np.zeros(len(once) * width, np.float32)
+        np.add.at(sums, cells.ravel(), slopes.ravel())  # on plain numbers, this is much faster than on rows
+        return once, sums.reshape(-1, width)
+
     def log_probability(self, far: np.ndarray, near: np.ndarray, unit: np.ndarray) -> np.ndarray:
         """Natural logarithm of each unit's probability after the two before it."""
         out = np.empty(len(unit), np.float32)
