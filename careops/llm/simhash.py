@@ -10,8 +10,10 @@ compared, bit by bit.
 
 Documents with equal fingerprints are one node, so thousands of copies cost
 one row. Where many fingerprints share a file, the task links each to one
-member of its component instead of listing the pairs. Null and empty texts
-have fingerprint zero, which is linked like any other.
+member of its component instead of listing the pairs. A file too large for one
+task, such as that of a template behind much of the corpus, is filed again by
+finer blocks, and at last shared out so that each pair still meets in some task.
+Null and empty texts have fingerprint zero, which is linked like any other.
 """
 
 from __future__ import annotations
@@ -34,6 +36,11 @@ MAX_BITS = 4
 SEED = 42
 # Files up to this size compare all members at once.
 SMALL_FILE = 8
+#: Number of fingerprints above which a file is split.
+LARGE_FILE = 1 << 17
+#: Most blocks that fingerprints are cut into, beyond the differing bits.
+FINEST = 8
+MAX_BROADCAST_FILES = 1 << 20
 _CELLS = 1 << 21
 
 
@@ -154,6 +161,37 @@ def _links(max_bits: int):
     return run
 
 
+def _shared_out(filed: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Files cut into parts by hash; each two parts of a file are a new one, so all pairs still meet."""
+    part = F.pmod(F.xxhash64("bits"), "parts")
+    return filed.join(sizes.select("file", F.ceil(2 * F.col("n") / LARGE_FILE).alias("parts")), "file").select(
+        "file", "bits", "node", part.alias("part"), F.explode(F.expr("sequence(0, parts - 1)")).alias("other")).where(
+        "part <> other").select(
+        F.xxhash64("file", F.least("part", "other"), F.greatest("part", "other")).alias("file"), "bits", "node")
+
+
+def file_fingerprints(nodes: DataFrame, blocks: int, max_bits: int = MAX_BITS) -> DataFrame:
+    """Table (file, bits, node) in which fingerprints of at most `max_bits` differing bits share some file.
+
+    `nodes` has `bits`, each once, and `node`. No file holds many more than `LARGE_FILE` fingerprints.
+    """
+    masks = F.array(*map(F.lit, block_masks(blocks, max_bits)))
+    filed = nodes.select("bits", "node", F.posexplode(masks).alias("choice", "mask")).select(
+        F.xxhash64(F.lit(blocks), "choice", F.col("bits").bitwiseAND(F.col("mask"))).alias("file"), "bits", "node")
+    large = durable(filed.groupBy("file").agg(F.count("*").alias("n")).where(F.col("n") > LARGE_FILE))
+    many = large.count()
+    if not many:
+        return filed
+    if many <= MAX_BROADCAST_FILES:
+        large = F.broadcast(large)
+    if blocks < max_bits + FINEST:
+        crowded = durable(filed.join(large, "file", "left_semi").select("bits", "node").distinct())
+        split = file_fingerprints(crowded, min(blocks + 2, max_bits + FINEST), max_bits)
+    else:
+        split = _shared_out(filed, large)
+    return filed.join(large, "file", "left_anti").unionByName(split)
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Per document its key, `bits` and `component_id`.
@@ -168,11 +206,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     blocks = max_bits + 2
     while nodes.count() >> (64 * (blocks - max_bits) // blocks) > 8:
         blocks += 1
-    masks = F.array(*map(F.lit, block_masks(blocks, max_bits)))
-    filed = nodes.select("bits", "node", F.posexplode(masks).alias("choice", "mask")).select(
-        F.xxhash64("choice", F.col("bits").bitwiseAND(F.col("mask"))).alias("file"), "bits", "node")
-    links = filed.repartition("file").sortWithinPartitions("file", "bits").mapInArrow(
-        _links(max_bits), "a long, b long")
+    links = file_fingerprints(nodes, blocks, max_bits).repartition("file").sortWithinPartitions(
+        "file", "bits").mapInArrow(_links(max_bits), "a long, b long")
     joined = nodes.join(connected_components(links), "node", "left").select(
         "bits", F.coalesce("component", "node").alias("component_id"))
     return marked.join(joined, "bits").select(F.col("key").alias(key), "bits", "component_id")
