@@ -85,6 +85,30 @@ def patient_spend_percentile(m: Clinic) -> DataFrame:
         "decimal(10,1)").alias("spend_percentile"))
 
 
+def patient_segments(m: Clinic) -> DataFrame:
+    """Patients scored 1 to 5 on how recently and often they came and what they were billed.
+
+    Covers known patients with a completed visit on a readable date. A score tells in which fifth
+    of them a patient lies; equal values share the lower one. Those who come often are `regular`, or
+    `lapsed` if their last visit is among the oldest two fifths and they should be called; the others are
+    `occasional` or `gone`.
+    """
+    visits = m.appointments.where("status = 'Completed' and appointment_date is not null").groupBy("patient_id").agg(
+        F.max("appointment_date").alias("last_visit"), F.count(F.lit(1)).alias("visits"))
+    people = visits.join(m.raw_patients.select("patient_id"), "patient_id", "left_semi").join(
+        patient_spend(m), "patient_id", "left").withColumn("total_spend", F.coalesce("total_spend", F.lit(0)).cast(SUM_MONEY))
+    measures = {"recency": F.unix_date("last_visit"), "frequency": F.col("visits"), "spend": F.col("total_spend")}
+    # One row a measure, so that a single pass ranks all three.
+    tall = people.select("*", F.inline(F.array(*(F.struct(
+        F.lit(name).alias("measure"), value.cast(SUM_MONEY).alias("value")) for name, value in measures.items()))))
+    fifth = F.expr("cast(1 + (5 * lower) div total as int)")
+    scored = with_position(tall, "value", "measure").groupBy(*people.columns).agg(*(
+        F.max(F.when(F.col("measure") == name, fifth)).alias(f"{name}_score") for name in measures))
+    often, lately = F.col("frequency_score") >= 4, F.col("recency_score") >= 3
+    return scored.withColumn("segment", F.when(often & lately, "regular").when(often, "lapsed").when(
+        lately, "occasional").otherwise("gone"))
+
+
 def approx_patient_spend_quantiles(
     m: Clinic, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99), accuracy: int = 10_000
 ) -> DataFrame:
@@ -107,7 +131,7 @@ def approx_patient_spend_quantiles(
     )
 
 
-# Reference SQL (DuckDB, raw tables as views): the global window the job avoids.
+# Reference SQL (DuckDB, raw tables as views): the global windows the jobs avoid.
 PATIENT_SPEND_PERCENTILE_SQL = with_typed("""
 , s AS (SELECT patient_id, CAST(sum(amount) AS DECIMAL(22,2)) AS total_spend FROM b GROUP BY patient_id)
 , r AS (SELECT patient_id, total_spend, rank() OVER (ORDER BY total_spend ASC NULLS FIRST) AS rk,
@@ -118,3 +142,15 @@ SELECT patient_id, total_spend,
          AS spend_percentile
 FROM r
 """)
+
+PATIENT_SEGMENTS_SQL = with_typed("""
+, v AS (SELECT patient_id, max(appointment_date) AS last_visit, count(*) AS visits FROM a
+        WHERE status = 'Completed' AND appointment_date IS NOT NULL AND patient_id IN (SELECT patient_id FROM p) GROUP BY 1)
+, s AS (SELECT v.*, CAST(coalesce((SELECT sum(amount) FROM b WHERE b.patient_id = v.patient_id), 0) AS DECIMAL(22,2)) AS total_spend
+        FROM v)
+, r AS (SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_visit) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+               CAST(1 + 5 * (rank() OVER (ORDER BY visits) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+               CAST(1 + 5 * (rank() OVER (ORDER BY total_spend) - 1) // count(*) OVER () AS INTEGER) AS spend_score FROM s)
+SELECT *, CASE WHEN frequency_score < 4 THEN CASE WHEN recency_score < 3 THEN 'gone' ELSE 'occasional' END
+               WHEN recency_score < 3 THEN 'lapsed' ELSE 'regular' END AS segment FROM r
+""")

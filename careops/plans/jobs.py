@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from careops.operators import (
     attendance,
     attribution,
+    causes,
     cleaning,
     collection,
     dashboard,
@@ -390,9 +391,21 @@ def patient_return_rate(spark: SparkSession, folder: str) -> DataFrame:
     return staffing.patient_return_rate(_m(spark, folder))
 
 
+def revenue_change_effects(spark: SparkSession, folder: str) -> DataFrame:
+    return causes.revenue_change_effects(_m(spark, folder))
+
+
+def payment_failure_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return causes.payment_failure_episodes(_m(spark, folder))
+
+
 # Follow-up lists
 
 
+def patient_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return ranking.patient_segments(_m(spark, folder))
+
+
 def repeat_no_show_patients(spark: SparkSession, folder: str) -> DataFrame:
     return followup.repeat_no_show_patients(_m(spark, folder))
 

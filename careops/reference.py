@@ -5,6 +5,7 @@ from __future__ import annotations
 from careops.operators import (
     attendance,
     attribution,
+    causes,
     collection,
     dashboard,
     followup,
@@ -29,5 +30,5 @@ def _collect(*modules) -> dict[str, str]:
 
 REFERENCE_SQL: dict[str, str] = _collect(
     profile, revenue, attendance, attribution, quality, ranking, measures, dashboard, views, collection, staffing,
-    followup,
+    followup, causes,
 )
