@@ -4,7 +4,8 @@ A template is any function from turns, pairs of role and text, to one string. No
 is known of how it works, so it is given one turn more at a time, and consecutive
 outputs are compared: what a turn adds is its span. Two probes that differ in a single
 character show where in the span the text itself stands. A template that changes what it
-wrote for earlier turns is found out the same way, and those turns are marked.
+wrote for earlier turns is found out the same way: those turns are marked, and the texts
+are located again in the final output.
 
 `bracketed`, the default template, writes
 
@@ -43,7 +44,7 @@ _SUMMARY = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 stri
 
 def escape(text: str) -> str:
     """Put one more backslash before each control string and the backslashes in front of it."""
-    return _INSIDE.sub(r"\\", text)
+    return _INSIDE.sub(r"\\", text) if "[" in text or "</s>" in text else text
 
 
 def unescape(text: str) -> str:
@@ -85,6 +86,26 @@ def _agree(a: str, b: str) -> int:
     return low
 
 
+def _with_turn(template: Template, before: Sequence[Turn], turn: Turn, after: Sequence[Turn] = ()) -> tuple[str, int, int]:
+    """The output with a turn in its place, and where that turn's text starts and ends in it.
+
+    If the text can't be located, because the template leaves it out or repeats it, start and end are both -1.
+    """
+    whole, one, other = (template([*before, (turn[0], text), *after]) for text in (turn[1], "0", "1"))
+    start = _agree(one, other)
+    rest = one[start + 1:]
+    if start == len(one) or rest != other[start + 1:] or not whole.endswith(rest):
+        return whole, -1, -1
+    return whole, start, len(whole) - len(rest)
+
+
+def _next_turn(template: Template, before: Sequence[Turn], turn: Turn, earlier: str) -> tuple[str, int, int, int]:
+    """The output with one turn more, how much of `earlier`, the output so far, it keeps, and where the text stands."""
+    whole, start, end = _with_turn(template, before, turn)
+    shared = len(earlier) if whole.startswith(earlier) else _agree(earlier, whole)
+    return (whole, shared, start, end) if start >= shared else (whole, shared, shared, shared)
+
+
 def added_by(template: Template, before: Sequence[Turn], turn: Turn) -> tuple[str, int, int, bool]:
     """What a turn adds to the output, where its text starts and ends in that, and whether earlier output changed.
 
@@ -92,32 +113,52 @@ def added_by(template: Template, before: Sequence[Turn], turn: Turn) -> tuple[st
     located, because the template leaves it out or repeats it, start and end are both 0.
     """
     earlier = template(before) if before else ""
-    whole = template([*before, turn])
-    shared = _agree(earlier, whole)
-    one, other = (template([*before, (turn[0], probe)]) for probe in "01")
-    start = _agree(one, other)
-    after = one[start + 1:]
-    added, rewrites = whole[shared:], shared < len(earlier)
-    if start < shared or start == len(one) or after != other[start + 1:]:
-        return added, 0, 0, rewrites
-    return added, start - shared, len(whole) - len(after) - shared, rewrites
+    whole, shared, start, end = _next_turn(template, before, turn, earlier)
+    return whole[shared:], start - shared, end - shared, shared < len(earlier)
 
 
-def _parts(turns: Iterable[Turn], template: Template, learned: Sequence[str], context: int,
+def laid_out(turns: Sequence[Turn], template: Template) -> tuple[str, list[tuple[int, int, int, int, bool]]]:
+    """The template's output for a conversation, and for each turn the start and end of its span and of its text,
+    and whether it made the template rewrite earlier output.
+
+    Each turn is compared with the output for all turns before it. Texts that a later turn moved or
+    changed are located again in the final output; the span of such a turn ends with its text.
+    """
+    whole, spans, kept = "", [], None
+    for n, turn in enumerate(turns):
+        earlier = whole
+        whole, shared, start, end = _next_turn(template, turns[:n], turn, earlier)
+        rewrites = shared < len(earlier)
+        if rewrites:
+            kept = shared if kept is None else min(kept, shared)
+        spans.append((shared, len(whole), start, end, rewrites))
+    if kept is None:
+        return whole, spans
+    first = next(n for n, span in enumerate(spans) if span[1] > kept or span[4])
+    reached = spans[first - 1][1] if first else 0
+    for n in range(first, len(turns)):
+        _, start, end = _with_turn(template, turns[:n], turns[n], turns[n + 1:])
+        if start < reached:
+            start = end = reached
+        stop = end if n < len(turns) - 1 else len(whole)
+        spans[n] = reached, stop, start, end, spans[n][4]
+        reached = stop
+    return whole, spans
+
+
+def _parts(turns: Iterable[Turn], template: Template, learned: Sequence[str],
            part_chars: int) -> Iterator[tuple[int, str, list[dict]]]:
     """One conversation's parts: number, text, turns."""
-    number, size, pieces, spans, before = 0, 0, [], [], []
-    for turn in turns:
-        if size >= part_chars:
-            yield number, "".join(pieces), spans
-            number, size, pieces, spans = number + 1, 0, [], []
-        added, start, end, rewrites = added_by(template, before, turn)
-        spans.append({"role": turn[0], "start": size, "end": size + len(added), "text_start": size + start,
-                      "text_end": size + end, "learned": turn[0] in learned, "rewrites": rewrites})
-        pieces.append(added)
-        size += len(added)
-        before = [*before, turn][max(len(before) + 1 - context, 0):]
-    yield number, "".join(pieces), spans
+    turns = list(turns)
+    whole, spans = laid_out(turns, template)
+    number, first, held = 0, 0, []
+    for (role, _), (start, end, text_start, text_end, rewrites) in zip(turns, spans):
+        if start - first >= part_chars:
+            yield number, whole[first:start], held
+            number, first, held = number + 1, start, []
+        held.append({"role": role, "start": start - first, "end": end - first, "text_start": text_start - first,
+                     "text_end": text_end - first, "learned": role in learned, "rewrites": rewrites})
+    yield number, whole[first:], held
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -140,16 +181,16 @@ def _batched(rows: Iterable[tuple], schema: StructType, size: int = 1000) -> Ite
 
 
 def format_conversations(turns: DataFrame, template: Template = bracketed, learned: Sequence[str] = ("assistant",),
-                         context: int = 2, part_chars: int = PART_CHARS, key: str = "conv_id", turn: str = "turn",
-                         role: str = "role", text: str = "text") -> DataFrame:
+                         part_chars: int = PART_CHARS, key: str = "conv_id", turn: str = "turn", role: str = "role",
+                         text: str = "text") -> DataFrame:
     """Training text of each conversation -> key, part, formatted, turns.
 
     `turns` gives for each turn its role, the span it covers in `formatted`, the span of its text,
     whether that text is to be learned, and whether the turn made the template rewrite earlier
-    output. After a rewrite, `formatted` is no longer what the template gives for the whole conversation.
-    Positions count code points. `context` is how many earlier turns the template may look at. Only
-    those are held in memory, so a conversation may have any number of turns; one longer than
-    `part_chars` goes on in a further part after the turn that passes the limit.
+    output. Positions count code points. The template always sees all earlier turns, and the parts
+    of a conversation together are what it gives for the whole one. A conversation longer than
+    `part_chars` goes on in a further part after the turn that passes the limit. Each conversation is held
+    in memory, and the time for it grows with the square of its number of turns.
 
     Turns are ordered by number, nulls first, ties by role and text; repeated rows are turns of
     their own. Null roles and texts count as empty. Rows without a key form one conversation. Other
@@ -162,7 +203,7 @@ def format_conversations(turns: DataFrame, template: Template = bracketed, learn
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batched((
             (own, *part) for own, group in groupby(_rows(batches), lambda row: row[0])
-            for part in _parts(((r, t) for _, r, t in group), template, learned, context, part_chars)), schema)
+            for part in _parts(((r, t) for _, r, t in group), template, learned, part_chars)), schema)
 
     return rows.repartition("key").sortWithinPartitions("key", "turn", "role", "text").select(
         "key", "role", "text").mapInArrow(run, schema).withColumnRenamed("key", key)

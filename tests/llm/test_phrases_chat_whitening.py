@@ -81,6 +81,22 @@ def test_templates_that_rewrite_history():
     assert chat.added_by(without_text, turns[:1], turns[1]) == ("assistant\n", 0, 0, False)
 
 
+def test_templates_see_the_whole_conversation(spark):
+    """Turns are made up. One template numbers its turns, the other marks the last one and so rewrites the one before."""
+    numbered = lambda turns: "".join(f"{n} {r}: {t}\n" for n, (r, t) in enumerate(turns))
+    last_marked = lambda turns: "".join(f"{r}: {t}\n" for r, t in turns[:-1]) + f"last {turns[-1][0]}: {turns[-1][1]}\n"
+    made = [("user" if n % 2 == 0 else "assistant", f"text {n}") for n in range(12)]
+    turns = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(made)], "conv_id int, turn int, role string, text string")
+    for template, rewrites in ((numbered, False), (last_marked, True)):
+        for part_chars in (30, 1000):
+            parts = sorted(chat.format_conversations(turns, template, part_chars=part_chars).collect(), key=lambda r: r.part)
+            assert "".join(p.formatted for p in parts) == template(made)
+            spans = [(p.formatted, t) for p in parts for t in p.turns]
+            assert [(t.role, f[t.text_start:t.text_end]) for f, t in spans] == made
+            assert "".join(f[t.start:t.end] for f, t in spans) == template(made)
+            assert [t.rewrites for _, t in spans] == [False] + [rewrites] * 11
+
+
 def test_characteristic_polynomial_and_roots(spark):
     draw = np.random.default_rng(5)
     half = draw.integers(-50, 50, (6, 6))
