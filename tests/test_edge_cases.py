@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from careops.functions.expressions import parse_date, parse_money
 from careops.operators import (
@@ -201,3 +204,32 @@ def test_plans_stay_in_the_jvm(m):
                measures.evaluate_measures(m, list(measures.MEASURES), by=["hospital_branch"])):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "CartesianProduct" not in plan
+
+
+def test_few_repeated_keys_do_not_shuffle_whole_tables(spark):
+    raw = spark.range(20_000).selectExpr(
+        "concat('T', id % 19999) treatment_id", "'A1' appointment_id", "'MRI' treatment_type", "'Basic' description",
+        "'1.00' cost", "'2023-01-10' treatment_date")
+    m = replace(tiny_clinic(spark), raw_treatments=raw)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        report = quality.repeated_rows_report(m)
+        assert "SortMergeJoin" not in report._jdf.queryExecution().toString()
+        assert ("treatments", 1, 0) in [tuple(r) for r in report.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_reporting_view_joins_doctors_last(spark):
+    plan = views.master_view(tiny_clinic(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"Join Inner, \((\w+)#", plan)[0] == "doctor_id"
+
+
+def test_dates_read_by_cast_equal_those_read_by_pattern(spark):
+    texts = ["2023-01-10", " 2023-01-10 ", "2023-01-10\n", "2023-02-30", "2024-02-29", "0000-01-01", "0001-01-01", "2023-1-1",
+             "2023-01-1T", "+2023-01-01", "12023-01-01", "2023-13-01", "2023/01/01", "2023-01-10T00", "", " ", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    read, pattern = zip(*df.select(
+        parse_date("t").cast("string"), F.try_to_date(F.trim("t"), "yyyy-MM-dd").cast("string")).collect())
+    assert read == pattern and read[0] == read[1] == "2023-01-10"
