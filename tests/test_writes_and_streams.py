@@ -136,6 +136,24 @@ def test_reload_reports_changes_and_switches_all_tables_at_once(spark, folder, m
     assert again == {(0, 0, 0)}
 
 
+def test_gate_drops_rows_before_their_text_is_read(spark):
+    m = tiny_clinic(spark, billing=[*BILLING, BILLING[0]])
+    work = tempfile.mkdtemp(prefix="careops-gate-")
+    repeated = warehouse.repeated_keys(m.billing, "bill_id", work)
+    gated = warehouse.gate_rows(m.billing, "bill_id", repeated, {"patient_id": m.patients.select("patient_id")}, work)
+    for rows in (gated.where("reason is null"), warehouse.rejected_rows(gated)):
+        above, union, _ = rows._jdf.queryExecution().optimizedPlan().toString().partition("Union")
+        assert union and "Filter" not in above and "Join" not in above
+
+
+def test_stored_tables_are_not_read_from_text_again(spark, folder):
+    warehouse.load_warehouse(spark, folder, "typed")
+    model, tables = warehouse.load_model(spark, "typed"), warehouse.stored_tables(spark, "typed")
+    for table in TABLES:
+        assert "RLIKE" not in model.typed(table)._jdf.queryExecution().optimizedPlan().toString().upper()
+        assert _rows(model.typed(table)) == _rows(Clinic.from_tables(tables).typed(table))
+
+
 def test_refresh_replaces_stored_datasets(spark, folder):
     first = {r["dataset"]: r["rows"] for r in pipelines.refresh_dashboard(spark, folder, None, "board").collect()}
     assert first["dash_branch_revenue"] == 2
