@@ -136,6 +136,15 @@ def test_reload_reports_changes_and_switches_all_tables_at_once(spark, folder, m
     assert again == {(0, 0, 0)}
 
 
+def test_reload_sees_a_value_that_moved_to_a_blank_neighbour(spark):
+    bill = lambda method, status: [(*BILLING[0][:5], method, status)]
+    old, new = (_write(tiny_clinic(spark, billing=rows), tempfile.mkdtemp(prefix="careops-moved-"))
+                for rows in (bill("Paid", None), bill(None, "Paid")))
+    warehouse.load_warehouse(spark, old, "moved")
+    got = {r["table_name"]: tuple(r)[1:] for r in warehouse.reload_warehouse(spark, new, "moved").collect()}
+    assert got["billing"] == (1, 1, 0, 0, 1)
+
+
 def test_gate_drops_rows_before_their_text_is_read(spark):
     m = tiny_clinic(spark, billing=[*BILLING, BILLING[0]])
     work = tempfile.mkdtemp(prefix="careops-gate-")
