@@ -8,6 +8,10 @@ decimal text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,29 +42,66 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
+def _splitting_alike(spark: SparkSession) -> SparkSession:
+    """A session with the same settings that always splits the same files at the same places.
+
+    Otherwise that depends on the number of cores, which may change between two reads.
+    """
+    alike = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            alike.conf.set(key, value)
+    if not alike.conf.get("spark.sql.files.minPartitionNum", None):
+        alike.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
+    return alike
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds each line's number in its block, from 0, and how many odd lines stand before it there.
+
+    The lines of a block come one after another.
+    """
+    last, number, seen = None, 0, 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        block, odd = batch["block_id"].to_numpy(), batch["odd"].to_numpy().astype(np.int64)
+        starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
+        lengths = np.diff(np.r_[starts, len(block)])
+        before = np.cumsum(odd) - odd
+        numbers, before = np.arange(len(block)) - np.repeat(starts, lengths), before - np.repeat(before[starts], lengths)
+        if block[0] == last:
+            numbers[:lengths[0]] += number
+            before[:lengths[0]] += seen
+        last, number, seen = block[-1], numbers[-1] + 1, before[-1] + odd[-1]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(numbers), pa.array(before)], [*batch.schema.names, "number", "odd_before"])
+
+
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """Records of the CSV files at `path`, without their header lines -> record.
 
     Files are read as lines, so many tasks share a large one. A line break is
     part of a value if an odd number of quotes stands before it. Blocks of a
     file only need the number of lines with an odd number of quotes in the
-    blocks before them. Lines are put together where a value goes on to the next one.
+    blocks before them, which a first read counts. Only lines of values that go on
+    to the next line are moved between tasks, to be put together.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"), "value",
+    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    lines = _splitting_alike(spark).read.option("lineSep", "\n").text(path).select(
+        file.alias("file"), start.alias("block"), F.xxhash64(file, start).alias("block_id"), "value",
         ((F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2).alias("odd"))
     earlier = F.sum("odd").over(
         Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
-    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd")).select(
-        "file", "block", F.coalesce(earlier, F.lit(0)).alias("earlier"))
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    lines = lines.withColumns({
-        "number": F.row_number().over(in_block),
-        "odd_before": F.coalesce(F.sum("odd").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    }).where("block > 0 or number > 1").join(blocks, ["file", "block"]).withColumn("seen", F.col("odd_before") + F.col("earlier"))
+    blocks = lines.groupBy("file", "block", "block_id").agg(F.sum("odd").alias("odd")).select(
+        "file", "block", "block_id", F.coalesce(earlier, F.lit(0)).alias("earlier"))
+    lines = lines.select("block_id", "odd", "value").mapInArrow(
+        _numbered, "block_id long, odd int, value string, number long, odd_before long").join(
+        F.broadcast(blocks), "block_id", "left").withColumn("seen", F.col("odd_before") + F.coalesce(
+            "earlier", F.raise_error(F.lit("The CSV files were split at other places than before")).cast("long")))
+    lines = lines.where("block > 0 or number > 0")
     whole = (F.col("seen") % 2 == 0) & (F.col("odd") == 0)
-    parts = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
+    parts = F.sort_array(F.collect_list(F.struct("block", "number", "value")))
     joined = lines.where(~whole).groupBy("file", F.floor(F.col("seen") / 2)).agg(
         F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("value"))
     records = lines.where(whole).select("value").unionByName(joined.select("value"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 from decimal import Decimal
@@ -285,3 +286,25 @@ def test_large_exports_are_split_between_records(spark, end):
         assert _rows(df) == sorted(((*r[:3], r[3] or None, *r[4:]) for r in rows), key=repr)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_csv_lines_stay_in_their_tasks(spark, capsys):
+    # Made-up bills, some with a line break in a value; each batch holds fewer lines than a block of the file.
+    methods = ["Cash", "Bank\ntransfer", 'a "new" way', "Cash", "x\n\ny"]
+    path = tempfile.mkdtemp(prefix="careops-csv-")
+    with open(f"{path}/billing.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("bill_id,patient_id,treatment_id,bill_date, amount ,payment_method,payment_status\r\n")
+        for i in range(200):
+            f.write(f'B{i},P1,T1,2023-01-10,5.00,"{methods[i % 5].replace(chr(34), chr(34) * 2)}",Paid\r\n')
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        df = files.ingest_csv(spark, path, "billing")
+        assert {r["bill_id"]: r["payment_method"] for r in df.collect()} == {f"B{i}": methods[i % 5] for i in range(200)}
+    finally:
+        spark.conf.set(size, before)
+    df.explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    moved = [node for node in nodes if re.match(r"\(\d+\) Exchange", node.strip())]
+    assert moved and not any("value#" in node for node in moved)
