@@ -14,6 +14,7 @@ from careops.operators import attendance, revenue
 from careops.plans import pipelines, warehouse
 from careops.sources import files
 from careops.sources.files import read_csv, write_csv
+from careops.sources.storage import stored
 from careops.sources.tables import TABLES, Clinic
 from careops.operators import measures
 from careops.streaming import jobs as streams
@@ -308,3 +309,12 @@ def test_csv_lines_stay_in_their_tasks(spark, capsys):
     nodes = capsys.readouterr().out.split("\n\n")
     moved = [node for node in nodes if re.match(r"\(\d+\) Exchange", node.strip())]
     assert moved and not any("value#" in node for node in moved)
+
+
+def test_stored_tables_take_less_room_than_by_default(spark):
+    df = spark.range(20000).selectExpr("id", "concat('B', id * 7919 % 20000) AS bill_id", "id % 977 AS amount").coalesce(1)
+    path = tempfile.mkdtemp(prefix="careops-stored-")
+    assert _rows(stored(df, f"{path}/stored")) == _rows(df)
+    df.write.parquet(f"{path}/default")
+    small, default = (sum(map(os.path.getsize, _parquet_files(f"{path}/{name}"))) for name in ("stored", "default"))
+    assert small < 0.9 * default
